@@ -38,7 +38,7 @@ def leaders_per_group(df: DataFrame, group: list[str], measure: str, largest: bo
     return joined.filter(F.col(measure) == F.col("__best")).drop("__best")
 
 
-def dense_rank_top(df: DataFrame, partition: list[str], measure: str, k: int) -> DataFrame:
+def rank_top(df: DataFrame, partition: list[str], measure: str, k: int) -> DataFrame:
     """Rows ranked at most k within their partition by descending ``measure`` (SQL RANK,
     ties share a rank, NULLs lowest); adds an int column ``ranks``.
 
