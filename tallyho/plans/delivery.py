@@ -59,9 +59,14 @@ def clean_lines(orders: DataFrame) -> DataFrame:
 
 
 def clean_runs(runs: DataFrame) -> DataFrame:
-    """One typed row per order: units stripped, missing spellings turned into NULL."""
+    """One typed row per order: exact repeats dropped, units stripped, missing spellings NULL."""
+    return typed_runs(runs.dropDuplicates())
+
+
+def typed_runs(runs: DataFrame) -> DataFrame:
+    """The row-by-row part of ``clean_runs`` (no de-duplication), usable on a stream."""
     pickup = _missing_word(F.col("pickup_time"))
-    return runs.dropDuplicates().select(
+    return runs.select(
         "order_id", "runner_id",
         F.try_to_timestamp(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("pickup_time"),
         unit_number(F.col("distance"), "km").alias("distance"),

@@ -27,6 +27,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming scan of the Parquet table at ``path``: a folder whose new files are new
+    data, or a single file (read once as one batch)."""
+    jvm, fs, hpath = _fs(spark, path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        # A file stream source lists a folder; a glob matching exactly this file does that.
+        parent = hpath.getParent().toString()
+        return reader.option("basePath", parent).parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
