@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyho.operators.topk import join_null_safe
+
 
 def rows_on_extreme_date(df: DataFrame, entity: str, when: str, earliest: bool = True) -> DataFrame:
-    """All rows of each ``entity`` dated at its earliest (or latest) ``when``; ties all kept."""
+    """All rows of each ``entity`` dated at its earliest (or latest) ``when``; ties all kept.
+
+    As in SQL, a NULL entity is one group, and an entity with only NULL dates keeps its
+    NULL-dated rows (NULL sorts after every date)."""
     pick = F.min(when) if earliest else F.max(when)
     extreme = df.groupBy(entity).agg(pick.alias(when))
-    return df.join(extreme, on=[entity, when], how="inner")
+    return join_null_safe(df, extreme, [entity, when])

@@ -29,15 +29,23 @@ def top_k(df: DataFrame, measure: str, k: int, tie_break: list[str], descending:
 def leaders_per_group(df: DataFrame, group: list[str], measure: str, largest: bool = True) -> DataFrame:
     """Rows whose ``measure`` equals the group's maximum (or minimum); ties all kept.
 
-    Rows with a NULL measure never lead. The extreme per group is a small aggregate joined
-    back on the group keys.
+    Rows with a NULL measure never lead; NULL group keys form one group, as in SQL. The
+    extreme per group is a small aggregate joined back on the group keys.
     """
     extreme = F.max(measure) if largest else F.min(measure)
     best = df.groupBy(*group).agg(extreme.alias("__best"))
-    joined = df.join(best, on=group, how="inner")
+    joined = join_null_safe(df, best, group)
     return joined.filter(F.col(measure) == F.col("__best")).drop("__best")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, as SQL grouping treats NULL keys as one
+    group. Spark still plans it as a hash or sort-merge join on the keys."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def rank_top(df: DataFrame, partition: list[str], measure: str, k: int) -> DataFrame:
     """Rows ranked at most k within their partition by descending ``measure`` (SQL RANK,
     ties share a rank, NULLs lowest); adds an int column ``ranks``.

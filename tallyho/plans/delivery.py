@@ -165,7 +165,8 @@ def _lines_per_order(lines: DataFrame) -> DataFrame:
 
 def pickup_delay(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean minutes from order to pickup per courier, weighted by the order's line count."""
-    per_order = _lines_per_order(lines.filter(F.col("order_time").isNotNull()))
+    per_order = (lines.filter(F.col("order_time").isNotNull()).groupBy("order_id", "order_time")
+                 .agg(F.count(F.lit(1)).alias("n")))
     picked = runs.filter(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
     j = per_order.join(picked, "order_id")
     minutes = _minutes_between(F.col("order_time"), F.col("pickup_time"))
