@@ -18,8 +18,9 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tallyho") -> SparkSession:
-    """Create (or reuse) a session with the library's defaults.
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tallyho",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults plus ``conf``.
 
     On a cluster, leave ``master`` to spark-submit and size ``shuffle_partitions`` to the data:
     about one partition per 128-256 MB of shuffled data.
@@ -30,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
