@@ -11,14 +11,14 @@ Inputs:
 Plans favour skew tolerance: a crawler may hold a large share of all events. Every
 reduction is a partial/final aggregate keyed finely enough (visit and sequence number,
 visit and page) that a hot visit or cookie is absorbed by map-side combining before any
-shuffle, and per-visit facts are joined back one row per visit.
+shuffle; per-visit facts are computed from rows already reduced to one per (visit, page).
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import month_name, pct, ratio, round_half_up
@@ -130,13 +130,22 @@ def category_purchases(events: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _visit_page_counts(events: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per visit and product page: views and cart adds, plus whether the visit purchased."""
+    """Per visit and product page: views and cart adds, plus whether the visit purchased.
+
+    The events are de-duplicated once and reduced to one row per (visit, page), purchases
+    included; the visit's purchase flag is then a window over those rows. A visit has at most
+    one row per page there, so the window's groups are bounded by the page catalogue even for
+    a visit holding a large share of all events, and no second scan or join of the events is
+    needed.
+    """
     d = distinct_events(events, "page_id", "event_type")
+    per_pair = d.groupBy("visit_id", "page_id").agg(
+        F.count_if(_is(PAGE_VIEW)).alias("v"), F.count_if(_is(CART_ADD)).alias("a"),
+        F.max(_is(PURCHASE)).alias("p"))
+    bought = F.max("p").over(Window.partitionBy("visit_id"))
     product_pages = pages.filter(F.col("product_id").isNotNull()).select("page_id")
-    per_pair = (d.join(product_pages, "page_id").groupBy("visit_id", "page_id")
-                .agg(F.count_if(_is(PAGE_VIEW)).alias("v"), F.count_if(_is(CART_ADD)).alias("a")))
-    bought = d.groupBy("visit_id").agg(F.max(_is(PURCHASE)).alias("bought"))
-    return per_pair.join(bought, "visit_id")
+    return (per_pair.select("visit_id", "page_id", "v", "a", bought.alias("bought"))
+            .join(product_pages, "page_id"))
 
 
 def _funnel(pairs: DataFrame, key: str) -> DataFrame:
