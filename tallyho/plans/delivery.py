@@ -239,26 +239,28 @@ def profit(lines: DataFrame, runs: DataFrame, per_km: str = "0.30") -> DataFrame
     rev = per.agg(F.coalesce(F.sum(F.col("n") * pizza_price(F.col("pizza_id"))), F.lit(0)).alias("revenue"))
     priced_orders = per.filter(F.col("pizza_id").isin(*PIZZA_PRICES)).select("order_id").distinct()
     dist = runs.join(priced_orders, "order_id", "left_semi").filter(F.col("cancellation").isNull())
-    cost = dist.agg(F.coalesce(F.sum("distance"), F.lit(0)).alias("km"))
+    km = dist.agg(F.coalesce(F.sum("distance"), F.lit(0))).scalar()
     rate = F.lit(per_km).cast("decimal(10,4)")
-    exact_cost = F.col("km") * rate
-    return rev.crossJoin(cost).select(
+    exact_cost = km * rate
+    return rev.select(
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
         F.round(exact_cost, 2).cast("decimal(38,2)").alias("total_cost"),
         F.round(F.col("revenue").cast("decimal(38,4)") - exact_cost, 2).cast("decimal(38,2)").alias("profit"))
 
 
-def topping_map(toppings: DataFrame) -> DataFrame:
-    """One row holding the id-to-name map of the toppings dimension (topping_id, topping_name)."""
-    return toppings.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name"))).alias("names"))
+def topping_names(toppings: DataFrame) -> Column:
+    """The id-to-name map of the toppings dimension (topping_id, topping_name) as a scalar
+    subquery. The dimension is a menu's topping list, a few dozen rows at most."""
+    return toppings.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "topping_name")))).scalar()
 
 
 def recipe_listing(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each pizza's standard toppings by name, distinct, in ascending binary order.
 
     recipes (pizza_id, toppings array<int>)."""
-    names = F.filter(F.transform("toppings", lambda t: F.element_at(F.col("names"), t)), lambda x: x.isNotNull())
-    out = recipes.crossJoin(topping_map(toppings)).select(
+    by_id = F.col("__names")
+    names = F.filter(F.transform("toppings", lambda t: F.element_at(by_id, t)), lambda x: x.isNotNull())
+    out = recipes.withColumn("__names", topping_names(toppings)).select(
         pizza_name(F.col("pizza_id")).alias("pizza_name"),
         F.array_join(F.array_sort(F.array_distinct(names)), ", ").alias("topping_names"))
     return out.filter(F.col("pizza_name").isNotNull())
@@ -288,8 +290,10 @@ def item_labels(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     Each list holds the line's own distinct topping names in ascending binary order; unknown
     ids are skipped and an empty part is left out.
     """
+    by_id = F.col("__names")
+
     def names_of(col):
-        named = F.filter(F.transform(col, lambda t: F.element_at(F.col("names"), t)), lambda x: x.isNotNull())
+        named = F.filter(F.transform(col, lambda t: F.element_at(by_id, t)), lambda x: x.isNotNull())
         return F.array_join(F.array_sort(F.array_distinct(named)), ", ")
 
     def part(prefix, col):
@@ -297,7 +301,7 @@ def item_labels(lines: DataFrame, toppings: DataFrame) -> DataFrame:
         return F.when(F.coalesce(listed, F.lit("")) != "", F.concat(F.lit(prefix), listed)).otherwise(F.lit(""))
 
     known = lines.filter(F.col("pizza_id").isin(*PIZZA_NAMES))
-    labelled = known.crossJoin(topping_map(toppings)).select(
+    labelled = known.withColumn("__names", topping_names(toppings)).select(
         "order_id",
         F.concat(pizza_name(F.col("pizza_id")), part(" - Exclude ", F.col("exclusions")),
                  part(" - Extra ", F.col("extras"))).alias("order_item"))

@@ -62,8 +62,8 @@ def id_coverage(clean: DataFrame, imap: DataFrame) -> DataFrame:
     metric_ids = clean.select(_int_id().alias("id")).filter(F.col("id").isNotNull()).distinct()
     map_ids = imap.select("id").filter(F.col("id").isNotNull()).distinct()
     a = metric_ids.join(map_ids, "id", "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("ids_not_in_maps"))
-    b = map_ids.join(metric_ids, "id", "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("ids_not_in_metrics"))
-    return a.crossJoin(b)
+    b = map_ids.join(metric_ids, "id", "left_anti").agg(F.count(F.lit(1)).cast("bigint")).scalar()
+    return a.select("ids_not_in_maps", b.alias("ids_not_in_metrics"))
 
 
 def records_by_id(clean: DataFrame, imap: DataFrame) -> DataFrame:
@@ -94,9 +94,8 @@ def months_per_interest(clean: DataFrame) -> DataFrame:
 
 def always_present(clean: DataFrame) -> DataFrame:
     """Interests found in every month present in the data."""
-    all_months = clean.agg(F.count_distinct("month_year").alias("all_months"))
-    return months_per_interest(clean).crossJoin(all_months).filter(
-        F.col("months") == F.col("all_months")).select("interest_id")
+    all_months = clean.agg(F.count_distinct("month_year")).scalar()
+    return months_per_interest(clean).filter(F.col("months") == all_months).select("interest_id")
 
 
 def coverage_curve(clean: DataFrame, threshold: float = 90.0) -> DataFrame:

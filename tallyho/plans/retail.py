@@ -146,11 +146,10 @@ def category_best_seller(lines: DataFrame, details: DataFrame) -> DataFrame:
 
 def _share(lines, details, group, out):
     per_product = _per_product(lines)
-    total = per_product.agg(F.sum("net_cents").alias("all_cents"))
+    total = per_product.agg(F.sum("net_cents")).scalar()
     known = _catalogued(per_product, details, *group)
     per = known.groupBy(*group).agg(F.sum("net_cents").alias("net_cents"))
-    return per.crossJoin(total).select(
-        *group, round_half_up(pct(F.col("net_cents"), F.col("all_cents")), 2).alias(out))
+    return per.select(*group, round_half_up(pct(F.col("net_cents"), total), 2).alias(out))
 
 
 def product_share(lines: DataFrame, details: DataFrame) -> DataFrame:
@@ -168,11 +167,11 @@ def category_share(lines: DataFrame, details: DataFrame) -> DataFrame:
 
 def penetration(lines: DataFrame, details: DataFrame) -> DataFrame:
     """Share of all transactions holding each product on a line with qty >= 1."""
-    all_txn = lines.agg(F.count_distinct("txn_id").alias("all_txn"))
+    all_txn = lines.agg(F.count_distinct("txn_id")).scalar()
     holding = (lines.filter(F.col("qty") >= 1).groupBy("prod_id")
                .agg(F.count_distinct("txn_id").alias("txn")))
     known = _catalogued(holding, details, "product_name")
-    return known.crossJoin(all_txn).select("product_name", pct(F.col("txn"), F.col("all_txn")).alias("penetration"))
+    return known.select("product_name", pct(F.col("txn"), all_txn).alias("penetration"))
 
 
 def catalogued_lines(lines: DataFrame, details: DataFrame) -> DataFrame:
@@ -192,7 +191,8 @@ def monthly_report(lines: DataFrame, details: DataFrame, month: int = 1) -> Data
     Revenue share and penetration divide by figures of all lines of all months.
     """
     m = with_money(lines)
-    totals = m.agg(F.sum("net_cents").alias("all_cents"), F.count_distinct("txn_id").alias("all_txn"))
+    totals = m.agg(F.struct(F.sum("net_cents").alias("all_cents"),
+                            F.count_distinct("txn_id").alias("all_txn"))).scalar()
     in_month = m.filter(F.month("start_txn_time") == F.lit(month))
     per = in_month.groupBy("prod_id").agg(
         F.sum("qty").cast("bigint").alias("sold"),
@@ -205,12 +205,12 @@ def monthly_report(lines: DataFrame, details: DataFrame, month: int = 1) -> Data
         F.avg(F.when(F.col("member"), F.col("net_cents"))).alias("avg_m"),
         F.avg(F.when(~F.col("member"), F.col("net_cents"))).alias("avg_n"))
     known = _catalogued(per, details, "category_name", "segment_name", "product_name")
-    return known.crossJoin(totals).select(
+    return known.select(
         "category_name", "segment_name", "prod_id", "product_name", "sold",
         money(F.col("net_cents")).alias("total_revenues"),
         money(F.col("disc_cents")).alias("total_discount"),
-        round_half_up(pct(F.col("net_cents"), F.col("all_cents")), 2).alias("revenue_percentage"),
-        pct(F.col("txn"), F.col("all_txn")).alias("penetration"),
+        round_half_up(pct(F.col("net_cents"), totals["all_cents"]), 2).alias("revenue_percentage"),
+        pct(F.col("txn"), totals["all_txn"]).alias("penetration"),
         pct(F.col("n_member"), F.col("n")).alias("member_transaction"),
         pct(F.col("n_non"), F.col("n")).alias("non_member_transaction"),
         (F.col("avg_m") / 100.0).alias("avg_revenue_member"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import pct, round_half_up
@@ -40,8 +40,9 @@ def with_next_plan(subs: DataFrame) -> DataFrame:
     return subs.withColumn("next_plan", F.lead("plan_id").over(w))
 
 
-def _all_customers(subs: DataFrame) -> DataFrame:
-    return subs.agg(F.count_distinct("customer_id").alias("all_customers"))
+def _all_customers(subs: DataFrame) -> Column:
+    """Distinct customers of ``subs`` as a scalar subquery, evaluated once per query."""
+    return subs.agg(F.count_distinct("customer_id")).scalar()
 
 
 def churn_rate(subs: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def trial_churn(subs: DataFrame) -> DataFrame:
     d = distinct_starts(subs)
     moves = with_next_plan(d).filter((F.col("plan_id") == TRIAL) & (F.col("next_plan") == CHURN))
     n = moves.agg(F.count(F.lit(1)).alias("number_churn"))
-    return n.crossJoin(_all_customers(d)).filter(F.col("number_churn") > 0).select(
+    return n.filter(F.col("number_churn") > 0).select(
         F.lit(PLAN_NAMES[CHURN]).alias("plan_name"), F.col("number_churn").cast("bigint"),
-        pct(F.col("number_churn"), F.col("all_customers")).alias("perc_straight_churn"))
+        pct(F.col("number_churn"), _all_customers(d)).alias("perc_straight_churn"))
 
 
 def post_trial_plans(subs: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def post_trial_plans(subs: DataFrame) -> DataFrame:
     d = distinct_starts(subs)
     moves = with_next_plan(d).filter((F.col("plan_id") == TRIAL) & F.col("next_plan").isNotNull())
     per = moves.groupBy(plan_name(F.col("next_plan")).alias("plan_name")).agg(F.count(F.lit(1)).alias("num_plan"))
-    return per.crossJoin(_all_customers(d)).select(
-        "plan_name", F.col("num_plan").cast("bigint"), pct(F.col("num_plan"), F.col("all_customers")).alias("perc_next_plan"))
+    return per.select(
+        "plan_name", F.col("num_plan").cast("bigint"), pct(F.col("num_plan"), _all_customers(d)).alias("perc_next_plan"))
 
 
 def plan_snapshot(subs: DataFrame, as_of: date = date(2020, 12, 31)) -> DataFrame:
@@ -97,9 +98,9 @@ def plan_snapshot(subs: DataFrame, as_of: date = date(2020, 12, 31)) -> DataFram
     current = (d.filter(F.col("start_date") <= F.lit(as_of)).groupBy("customer_id")
                .agg(F.max(F.struct("start_date", "plan_id")).alias("last")))
     per = current.groupBy(F.col("last.plan_id").alias("plan_id")).agg(F.count(F.lit(1)).alias("customer_count"))
-    return per.crossJoin(_all_customers(d)).select(
+    return per.select(
         "plan_id", plan_name(F.col("plan_id")).alias("plan_name"), F.col("customer_count").cast("bigint"),
-        pct(F.col("customer_count"), F.col("all_customers")).alias("percentage_customer"))
+        pct(F.col("customer_count"), _all_customers(d)).alias("percentage_customer"))
 
 
 def annual_upgrades(subs: DataFrame, as_of: date = date(2020, 12, 31)) -> DataFrame:

@@ -92,11 +92,11 @@ def demographic_share(weekly: DataFrame) -> DataFrame:
 
 def segment_contribution(weekly: DataFrame, platform: str = "Retail") -> DataFrame:
     rows = weekly.filter(F.col("platform") == platform)
-    total = rows.agg(F.sum("sales").alias("all_sales"))
+    total = rows.agg(F.sum("sales")).scalar()
     per = rows.groupBy("demographic", "age_band").agg(F.sum("sales").alias("total_sales"))
-    return per.crossJoin(total).select(
+    return per.select(
         "demographic", "age_band", F.col("total_sales").cast("bigint"),
-        round_half_up(pct(F.col("total_sales"), F.col("all_sales")), 2).alias("percentage"))
+        round_half_up(pct(F.col("total_sales"), total), 2).alias("percentage"))
 
 
 def avg_transaction(weekly: DataFrame) -> DataFrame:
@@ -129,11 +129,11 @@ def impact_by_year(weekly: DataFrame, pivot: date = date(2020, 6, 15), first_wee
     """Per year, sales in weeks [first_week, wn) against [wn, last_week], where wn is the week
     number of the rows dated ``pivot``; empty when no row is dated ``pivot``."""
     wn = (weekly.filter((F.col("week_date") == F.lit(pivot)) & (F.col("calendar_year") == pivot.year))
-          .agg(F.max("week_number").alias("wn")).filter(F.col("wn").isNotNull()))
-    rows = weekly.filter(F.col("week_number").between(first_week, last_week)).crossJoin(wn)
+          .agg(F.max("week_number")).scalar())
+    rows = weekly.filter(F.col("week_number").between(first_week, last_week) & wn.isNotNull())
     per = rows.groupBy("calendar_year").agg(
-        F.sum(F.when(F.col("week_number") < F.col("wn"), F.col("sales"))).cast("bigint").alias("before_sales"),
-        F.sum(F.when(F.col("week_number") >= F.col("wn"), F.col("sales"))).cast("bigint").alias("after_sales"))
+        F.sum(F.when(F.col("week_number") < wn, F.col("sales"))).cast("bigint").alias("before_sales"),
+        F.sum(F.when(F.col("week_number") >= wn, F.col("sales"))).cast("bigint").alias("after_sales"))
     diff = F.col("after_sales") - F.col("before_sales")
     return per.select("calendar_year", "before_sales", "after_sales", diff.alias("sales_diff"),
                       pct(diff, F.col("before_sales")).alias("diff_percentage"))
