@@ -99,7 +99,11 @@ def always_present(clean: DataFrame) -> DataFrame:
 
 
 def coverage_curve(clean: DataFrame, threshold: float = 90.0) -> DataFrame:
-    """Share of interests covered by at least each number of monthly records, from the top down."""
+    """Share of interests covered by at least each number of monthly records, from the top down.
+
+    The cumulative windows run without a partition over ``per_count``, which has one row per
+    distinct record count, so at most one row per month of data, however many interests exist.
+    """
     per_interest = (clean.filter(F.col("interest_id").isNotNull()).groupBy("interest_id")
                     .agg(F.count(F.lit(1)).alias("month_count")))
     per_count = per_interest.groupBy("month_count").agg(F.count(F.lit(1)).alias("interest_count"))
