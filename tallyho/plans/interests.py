@@ -92,6 +92,11 @@ def months_per_interest(clean: DataFrame) -> DataFrame:
             .agg(F.count_distinct("month_year").alias("months")))
 
 
+def month_count(clean: DataFrame) -> DataFrame:
+    """Number of distinct months in the cleaned metrics: the bar an always-present interest meets."""
+    return clean.agg(F.count_distinct("month_year").cast("bigint").alias("month_count"))
+
+
 def always_present(clean: DataFrame) -> DataFrame:
     """Interests found in every month present in the data."""
     all_months = clean.agg(F.count_distinct("month_year")).scalar()
@@ -291,6 +296,10 @@ def interests_before_creation(spark, root):
     return before_creation(_clean(spark, root), _map(spark, root))
 
 
+def interests_month_count(spark, root):
+    return month_count(_clean(spark, root))
+
+
 def interests_always_present(spark, root):
     return always_present(_clean(spark, root))
 
@@ -413,6 +422,9 @@ SELECT c._month, c._year, c.month_year, c.interest_id, c.composition, c.index_va
        m.id, m.interest_name, m.interest_summary, m.created_at, m.last_modified
 FROM c JOIN interest_map m ON TRY_CAST(c.interest_id AS BIGINT) = m.id WHERE CAST(c.month_year AS TIMESTAMP) < m.created_at"""
 
+INTERESTS_MONTH_COUNT_SQL = "WITH " + _CLEAN + """
+SELECT CAST(COUNT(DISTINCT month_year) AS BIGINT) AS month_count FROM c"""
+
 INTERESTS_ALWAYS_PRESENT_SQL = "WITH " + _CLEAN + """
 SELECT interest_id FROM c WHERE interest_id IS NOT NULL GROUP BY 1
 HAVING COUNT(DISTINCT month_year) = (SELECT COUNT(DISTINCT month_year) FROM c)"""

@@ -55,6 +55,18 @@ def churn_rate(subs: DataFrame) -> DataFrame:
                       .alias("churned_percentage"))
 
 
+def customer_count(subs: DataFrame) -> DataFrame:
+    """Number of distinct customers with any plan start."""
+    return subs.agg(F.count_distinct("customer_id").cast("bigint").alias("total_customers"))
+
+
+def trials_by_year_month(subs: DataFrame) -> DataFrame:
+    """Trial starts per calendar year and month number, years kept apart."""
+    trials = distinct_starts(subs).filter(F.col("plan_id") == TRIAL)
+    return trials.groupBy(F.month("start_date").alias("month"), F.year("start_date").alias("year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("number_of_trial"))
+
+
 def monthly_trials(subs: DataFrame) -> DataFrame:
     """Trial starts per calendar month."""
     trials = distinct_starts(subs).filter(F.col("plan_id") == TRIAL)
@@ -169,6 +181,14 @@ def _subs(spark, root):
     return read_table(spark, root, "subscriptions")
 
 
+def subscriptions_customer_count(spark, root):
+    return customer_count(_subs(spark, root))
+
+
+def subscriptions_trials_by_year_month(spark, root):
+    return trials_by_year_month(_subs(spark, root))
+
+
 def subscriptions_churn_rate(spark, root):
     return churn_rate(_subs(spark, root))
 
@@ -224,6 +244,14 @@ SELECT CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS total_customers,
              AS DECIMAL(38,12)), 1)::DOUBLE AS churned_percentage
 FROM subscriptions"""
 
+SUBSCRIPTIONS_CUSTOMER_COUNT_SQL = """
+SELECT CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS total_customers FROM subscriptions"""
+
+SUBSCRIPTIONS_TRIALS_BY_YEAR_MONTH_SQL = _DISTINCT + """
+SELECT CAST(month(start_date) AS INTEGER) AS month, CAST(year(start_date) AS INTEGER) AS year,
+       CAST(COUNT(*) AS BIGINT) AS number_of_trial
+FROM s WHERE plan_id = 0 GROUP BY 1, 2"""
+
 SUBSCRIPTIONS_MONTHLY_TRIALS_SQL = _DISTINCT + """
 SELECT CAST(date_trunc('month', start_date) AS DATE) AS start_month, CAST(COUNT(*) AS BIGINT) AS trial_customers
 FROM s WHERE plan_id = 0 GROUP BY 1"""
