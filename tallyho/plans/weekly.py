@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import pct, round_half_up, weekday_name
@@ -127,13 +127,23 @@ def impact(weekly: DataFrame, pivot: date = date(2020, 6, 15), weeks: int = 4) -
 def impact_by_year(weekly: DataFrame, pivot: date = date(2020, 6, 15), first_week: int = 21,
                    last_week: int = 28) -> DataFrame:
     """Per year, sales in weeks [first_week, wn) against [wn, last_week], where wn is the week
-    number of the rows dated ``pivot``; empty when no row is dated ``pivot``."""
-    wn = (weekly.filter((F.col("week_date") == F.lit(pivot)) & (F.col("calendar_year") == pivot.year))
-          .agg(F.max("week_number")).scalar())
-    rows = weekly.filter(F.col("week_number").between(first_week, last_week) & wn.isNotNull())
-    per = rows.groupBy("calendar_year").agg(
-        F.sum(F.when(F.col("week_number") < wn, F.col("sales"))).cast("bigint").alias("before_sales"),
-        F.sum(F.when(F.col("week_number") >= wn, F.col("sales"))).cast("bigint").alias("after_sales"))
+    number of the rows dated ``pivot``; empty when no row is dated ``pivot``.
+
+    In clean rows the week number is the ISO week of the date, so rows dated ``pivot`` all
+    have week ``weekofyear(pivot)``: wn is a constant once such a row exists. Whether one
+    exists rides along the per-year aggregate, and a window over the per-year rows (one per
+    year) spreads it to every year, so the rows are read in a single pass.
+    """
+    wn = F.weekofyear(F.lit(pivot))
+    is_pivot = (F.col("week_date") == F.lit(pivot)) & (F.col("calendar_year") == pivot.year)
+    in_range = F.col("week_number").between(first_week, last_week)
+    per = weekly.filter(in_range | is_pivot).groupBy("calendar_year").agg(
+        F.sum(F.when(in_range & (F.col("week_number") < wn), F.col("sales"))).cast("bigint").alias("before_sales"),
+        F.sum(F.when(in_range & (F.col("week_number") >= wn), F.col("sales"))).cast("bigint").alias("after_sales"),
+        F.count_if(in_range).alias("in_range"),
+        F.max(is_pivot).alias("pivot_rows"))
+    per = (per.withColumn("any_pivot", F.max("pivot_rows").over(Window.partitionBy()))
+           .filter((F.col("in_range") > 0) & F.col("any_pivot")))
     diff = F.col("after_sales") - F.col("before_sales")
     return per.select("calendar_year", "before_sales", "after_sales", diff.alias("sales_diff"),
                       pct(diff, F.col("before_sales")).alias("diff_percentage"))

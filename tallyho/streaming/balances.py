@@ -32,7 +32,8 @@ def _stores(spark, state_dir):
 
 
 def start_closing_balance(spark: SparkSession, source: str, state_dir: str, once: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          compact_every: int | None = 100) -> StreamingQuery:
     nets_store, balance_store = _stores(spark, state_dir)
     txns = stream_table(spark, source, SCHEMAS["customer_transactions"], max_files_per_trigger)
     nets = txns.groupBy("customer_id", F.year("txn_date").alias("year"), F.month("txn_date").alias("month")).agg(
@@ -48,6 +49,8 @@ def start_closing_balance(spark: SparkSession, source: str, state_dir: str, once
             "customer_id", "year", "month", month_name(F.make_date("year", "month", F.lit(1))).alias("month_name"),
             F.col("balance").cast("bigint").alias("closing_balance"))
         balance_store.write(bal, batch_id)
+        nets_store.compact_every(batch_id, compact_every, _parse_datatype_string(NET_SCHEMA))
+        balance_store.compact_every(batch_id, compact_every, _parse_datatype_string(BALANCE_SCHEMA))
 
     writer = (nets.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import _parse_datatype_string
 
 from tallyho.plans.delivery import typed_runs
 from tallyho.sources.schemas import SCHEMAS
@@ -19,7 +20,7 @@ def runs_store(spark: SparkSession, state_dir: str) -> BatchStore:
 
 
 def start_runs_upsert(spark: SparkSession, source: str, state_dir: str, once: bool = True,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, compact_every: int | None = 100) -> StreamingQuery:
     """Clean each arriving batch of runner_orders and merge it into the stored runs by order id:
     a new order is inserted, a known order is replaced by its newest record."""
     store = runs_store(spark, state_dir)
@@ -27,6 +28,7 @@ def start_runs_upsert(spark: SparkSession, source: str, state_dir: str, once: bo
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.write(batch.dropDuplicates().dropDuplicates(["order_id"]), batch_id)
+        store.compact_every(batch_id, compact_every, _parse_datatype_string(RUNS_SCHEMA))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -34,7 +36,6 @@ def start_runs_upsert(spark: SparkSession, source: str, state_dir: str, once: bo
 
 
 def current_runs(spark: SparkSession, state_dir: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
     return runs_store(spark, state_dir).current(_parse_datatype_string(RUNS_SCHEMA))
 
 

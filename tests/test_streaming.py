@@ -59,11 +59,11 @@ def test_closing_balances_take_late_rows(spark, data_root, tmp_path):
     early = [d < mid and not lt for d, lt in zip(dates, late)]
     src, state = str(tmp_path / "src"), str(tmp_path / "state")
     _add_file(src, "a", _take(raw, early))
-    start_closing_balance(spark, src, state, max_files_per_trigger=1).awaitTermination()
+    start_closing_balance(spark, src, state, max_files_per_trigger=1, compact_every=1).awaitTermination()
 
     _add_file(src, "b", _take(raw, [d >= mid for d in dates]))
     _add_file(src, "c", _take(raw, late))
-    start_closing_balance(spark, src, state, max_files_per_trigger=1).awaitTermination()
+    start_closing_balance(spark, src, state, max_files_per_trigger=1, compact_every=1).awaitTermination()
     duck = duck_connect(os.path.join(data_root, "sf0.001"))
     assert compare_rows(current_balances(spark, state), duck.sql(BANKING_CLOSING_BALANCE_SQL)) is None
 
@@ -76,11 +76,11 @@ def test_visit_stream_drops_repeats_from_later_files(spark, data_root, tmp_path)
     users, pages = read_table(spark, root, "users"), read_table(spark, root, "page_hierarchy")
     src, state = str(tmp_path / "src"), str(tmp_path / "state")
     _add_file(src, "a", raw.slice(0, n * 7 // 10))
-    start_visit_stream(spark, src, users, pages, state, max_files_per_trigger=1).awaitTermination()
+    start_visit_stream(spark, src, users, pages, state, max_files_per_trigger=1, compact_every=2).awaitTermination()
 
     _add_file(src, "b", raw.slice(n * 7 // 10))
     _add_file(src, "c", raw.slice(0, 50))
-    start_visit_stream(spark, src, users, pages, state, max_files_per_trigger=1).awaitTermination()
+    start_visit_stream(spark, src, users, pages, state, max_files_per_trigger=1, compact_every=2).awaitTermination()
     duck = duck_connect(root)
     assert compare_rows(current_visits(spark, state), duck.sql(CLICKSTREAM_VISIT_SUMMARY_SQL)) is None
 
@@ -93,3 +93,20 @@ def test_batch_store_skips_a_replayed_batch(spark, tmp_path):
     assert store.write(spark.createDataFrame([(2, 21)], "k int, v int"), 1)
     got = sorted(tuple(r) for r in store.current(first.schema).collect())
     assert got == [(1, 10), (2, 21)]
+
+
+def test_batch_store_compaction_keeps_the_current_table(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), "t", ["k"])
+    schema = "k int, v int"
+    assert store.compact(spark.createDataFrame([], schema).schema) is None
+    store.write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    store.write(spark.createDataFrame([(2, 21), (3, 30)], schema), 1)
+    kinds = spark.createDataFrame([], schema).schema
+    assert store.compact(kinds) == 1
+    assert store.compact(kinds) == 1
+    store.write(spark.createDataFrame([(3, 31), (4, 40)], schema), 2)
+    assert not store.write(spark.createDataFrame([(1, 99)], schema), 1)
+    paths = store.run_paths()
+    assert len(paths) == 2 and "snapshot=000000000001" in paths[0] and "batch=000000000002" in paths[1]
+    got = sorted(tuple(r) for r in store.current(kinds).collect())
+    assert got == [(1, 10), (2, 21), (3, 31), (4, 40)]
