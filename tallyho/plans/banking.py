@@ -126,13 +126,17 @@ def closing_balance(txns: DataFrame) -> DataFrame:
                       F.col("balance").cast("bigint").alias("closing_balance"))
 
 
-def balance_growth(txns: DataFrame, threshold: float = 5.0) -> DataFrame:
+def balance_growth(txns: DataFrame, threshold: float = 5.0, absolute_base: bool = False) -> DataFrame:
     """Share of customers whose month-end balance ever grew by more than ``threshold`` percent
-    over the previous month with transactions (signed, zero previous balances skipped)."""
+    over the previous month with transactions (zero previous balances skipped).
+
+    By default the change is divided by the signed previous balance, so a deepening overdraft
+    counts as growth; ``absolute_base=True`` divides by its absolute value instead.
+    """
     bal = running_balance(monthly_net(txns, spend_negative()))
     w = Window.partitionBy("customer_id").orderBy("year", "month")
     bal = bal.withColumn("prev", F.lag("balance").over(w))
-    growth = pct(F.col("balance") - F.col("prev"), F.col("prev"))
+    growth = pct(F.col("balance") - F.col("prev"), F.abs(F.col("prev")) if absolute_base else F.col("prev"))
     per = bal.groupBy("customer_id").agg(F.max(F.coalesce(growth > F.lit(threshold), F.lit(False))).alias("grew"))
     agg = per.agg(F.count_if(F.col("grew")).alias("grew"), F.count("customer_id").alias("all"))
     return agg.select(pct(F.col("grew"), F.col("all")).alias("pct_customers"))

@@ -148,8 +148,8 @@ def _visit_page_counts(events: DataFrame, pages: DataFrame) -> DataFrame:
             .join(product_pages, "page_id"))
 
 
-def _funnel(pairs: DataFrame, key: str) -> DataFrame:
-    single_add = F.col("a") == 1
+def _funnel(pairs: DataFrame, key: str, any_add: bool = False) -> DataFrame:
+    single_add = F.col("a") >= 1 if any_add else F.col("a") == 1
     return pairs.groupBy(key).agg(
         F.sum("v").cast("bigint").alias("page_views"),
         F.sum("a").cast("bigint").alias("cart_adds"),
@@ -157,17 +157,18 @@ def _funnel(pairs: DataFrame, key: str) -> DataFrame:
         F.count_if(single_add & F.col("bought")).cast("bigint").alias("cart_add_purchase"))
 
 
-def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per product page: views, cart adds, and single adds that did or did not end in a
-    purchase in the same visit. Pairs with two or more adds count in neither."""
+def product_funnel(events: DataFrame, pages: DataFrame, any_add: bool = False) -> DataFrame:
+    """Per product page: views, cart adds, and (visit, page) pairs with a single add that did
+    or did not end in a purchase in the same visit. By default pairs with two or more adds
+    count in neither, as published; ``any_add=True`` counts every pair with at least one add."""
     pairs = _visit_page_counts(events, pages).join(pages.select("page_id", "page_name"), "page_id")
-    return _funnel(pairs, "page_name")
+    return _funnel(pairs, "page_name", any_add)
 
 
-def category_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
+def category_funnel(events: DataFrame, pages: DataFrame, any_add: bool = False) -> DataFrame:
     """The product funnel summed per product category."""
     pairs = _visit_page_counts(events, pages).join(pages.select("page_id", "product_category"), "page_id")
-    return _funnel(pairs, "product_category")
+    return _funnel(pairs, "product_category", any_add)
 
 
 def funnel_leaders(funnel: DataFrame) -> DataFrame:

@@ -224,11 +224,12 @@ def revenue(lines: DataFrame, runs: DataFrame) -> DataFrame:
                    .cast("bigint").alias("total_revenue"))
 
 
-def revenue_with_extras(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Delivered revenue with 1 for one extra topping and 2 for two or more."""
+def revenue_with_extras(lines: DataFrame, runs: DataFrame, extra_cap: int | None = EXTRA_CHARGE_CAP) -> DataFrame:
+    """Delivered revenue plus 1 per extra topping, charged for at most ``extra_cap`` extras
+    (by default 1 for one extra and 2 for two or more); ``extra_cap=None`` charges every extra."""
     d = delivered_lines(lines, runs).filter(F.col("pizza_id").isin(*PIZZA_PRICES))
-    n_extras = F.coalesce(F.size("extras"), F.lit(0))
-    charge = F.least(F.greatest(n_extras, F.lit(0)), F.lit(EXTRA_CHARGE_CAP))
+    n_extras = F.greatest(F.coalesce(F.size("extras"), F.lit(0)), F.lit(0))
+    charge = n_extras if extra_cap is None else F.least(n_extras, F.lit(extra_cap))
     return d.agg(F.sum(pizza_price(F.col("pizza_id")) + charge).cast("bigint").alias("total_earn"))
 
 

@@ -41,11 +41,16 @@ def _catalogued(per_product: DataFrame, details: DataFrame, *cols: str) -> DataF
     return per_product.join(dims, "prod_id")
 
 
-def sales_totals(lines: DataFrame, details: DataFrame) -> DataFrame:
-    """Units, net revenue and discount value over all lines of catalogued products."""
+def sales_totals(lines: DataFrame, details: DataFrame, gross: bool = False) -> DataFrame:
+    """Units, revenue and discount value over all lines of catalogued products.
+
+    Revenue is net of discount by default, as published; ``gross=True`` reports it before
+    discount (net plus discount value, so it is exact too).
+    """
     known = _catalogued(_per_product(lines), details)
+    revenue = F.sum("net_cents") + F.sum("disc_cents") if gross else F.sum("net_cents")
     return known.agg(F.sum("qty").cast("bigint").alias("total_quantity_sold"),
-                     money(F.sum("net_cents")).alias("total_revenues"),
+                     money(revenue).alias("total_revenues"),
                      money(F.sum("disc_cents")).alias("total_discounts"))
 
 

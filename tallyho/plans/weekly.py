@@ -99,22 +99,29 @@ def segment_contribution(weekly: DataFrame, platform: str = "Retail") -> DataFra
         round_half_up(pct(F.col("total_sales"), total), 2).alias("percentage"))
 
 
-def avg_transaction(weekly: DataFrame) -> DataFrame:
-    """Per year and platform: 100 * total sales / total transactions (the factor 100 is part of
-    the measure), 2 dp."""
+def avg_transaction(weekly: DataFrame, scale: int = 100) -> DataFrame:
+    """Per year and platform: ``scale`` * total sales / total transactions, 2 dp. The default
+    factor 100 is part of the published measure; ``scale=1`` gives sales per transaction."""
     def per(platform):
         on = F.col("platform") == platform
-        return round_half_up(pct(F.sum(F.when(on, F.col("sales"))), F.sum(F.when(on, F.col("transactions")))), 2)
+        ratio_ = F.try_divide(F.lit(float(scale)) * F.sum(F.when(on, F.col("sales"))).cast("double"),
+                              F.nullif(F.sum(F.when(on, F.col("transactions"))).cast("double"), F.lit(0.0)))
+        return round_half_up(ratio_, 2)
 
     return weekly.groupBy("calendar_year").agg(per("Retail").alias("avg_retail_txn"),
                                               per("Shopify").alias("avg_shopify_txn"))
 
 
-def impact(weekly: DataFrame, pivot: date = date(2020, 6, 15), weeks: int = 4) -> DataFrame:
-    """Sales in [pivot - weeks, pivot) against [pivot, pivot + weeks] (end included) within the
-    pivot's year, with the difference and percentage change (2 dp)."""
+def impact(weekly: DataFrame, pivot: date = date(2020, 6, 15), weeks: int = 4, half_open: bool = False) -> DataFrame:
+    """Sales in [pivot - weeks, pivot) against [pivot, pivot + weeks] within the pivot's year,
+    with the difference and percentage change (2 dp).
+
+    By default the "after" window includes its end date, so it can span one weekly date more
+    than the "before" window; ``half_open=True`` ends it before pivot + weeks.
+    """
     lo, hi = pivot - timedelta(weeks=weeks), pivot + timedelta(weeks=weeks)
-    rows = weekly.filter((F.col("calendar_year") == pivot.year) & F.col("week_date").between(F.lit(lo), F.lit(hi)))
+    upper = F.col("week_date") < F.lit(hi) if half_open else F.col("week_date") <= F.lit(hi)
+    rows = weekly.filter((F.col("calendar_year") == pivot.year) & (F.col("week_date") >= F.lit(lo)) & upper)
     before = F.sum(F.when(F.col("week_date") < F.lit(pivot), F.col("sales")))
     after = F.sum(F.when(F.col("week_date") >= F.lit(pivot), F.col("sales")))
     agg = rows.agg(before.cast("bigint").alias("before_change_total_sales"),
