@@ -48,23 +48,41 @@ def customers_by_region(nodes: DataFrame) -> DataFrame:
             .agg(F.count_distinct("customer_id").cast("bigint").alias("customers")))
 
 
-def _closed_lengths(nodes: DataFrame) -> DataFrame:
-    closed = nodes.dropDuplicates().filter(F.col("end_date") != F.lit(OPEN_END))
+def merge_node_runs(nodes: DataFrame) -> DataFrame:
+    """Consecutive spells of a customer on the same node merged into one spell.
+
+    A spell starts a new run when the customer's previous spell (by start date) was on
+    another node; the run spans its first start to its last end. The window holds one
+    customer's spells, at most one per day of their history.
+    """
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    new_run = F.coalesce(F.lag("node_id").over(w) != F.col("node_id"), F.lit(True)).cast("int")
+    runs = (nodes.dropDuplicates().withColumn("new_run", new_run)
+            .withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    return runs.groupBy("customer_id", "run").agg(
+        F.first("region_id").alias("region_id"), F.first("node_id").alias("node_id"),
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")).drop("run")
+
+
+def _closed_lengths(nodes: DataFrame, merge_same_node: bool = False) -> DataFrame:
+    spells = merge_node_runs(nodes) if merge_same_node else nodes.dropDuplicates()
+    closed = spells.filter(F.col("end_date") != F.lit(OPEN_END))
     return closed.withColumn("length", F.abs(F.datediff("end_date", "start_date")))
 
 
-def reallocation_days(nodes: DataFrame) -> DataFrame:
-    """Mean length in days of closed spells (consecutive spells on one node not merged)."""
-    return _closed_lengths(nodes).agg(F.avg("length").alias("avg_number_of_day"))
+def reallocation_days(nodes: DataFrame, merge_same_node: bool = False) -> DataFrame:
+    """Mean length in days of closed spells. By default consecutive spells on one node count
+    separately, as published; ``merge_same_node=True`` merges them first."""
+    return _closed_lengths(nodes, merge_same_node).agg(F.avg("length").alias("avg_number_of_day"))
 
 
-def reallocation_percentiles(nodes: DataFrame) -> DataFrame:
+def reallocation_percentiles(nodes: DataFrame, merge_same_node: bool = False) -> DataFrame:
     """Interpolated median, 80th and 95th percentile of closed spell length per region.
 
     Spells are counted per (region, length) first; ``percentile`` then takes the counts as
     frequencies, so each region's state is one entry per distinct length.
     """
-    per = (_named(_closed_lengths(nodes)).groupBy("region_id", "region_name", "length")
+    per = (_named(_closed_lengths(nodes, merge_same_node)).groupBy("region_id", "region_name", "length")
            .agg(F.count(F.lit(1)).alias("freq")))
     q = per.groupBy("region_id", "region_name").agg(
         F.percentile(F.col("length"), F.array(F.lit(0.5), F.lit(0.8), F.lit(0.95)), F.col("freq")).alias("q"))
@@ -118,9 +136,27 @@ def running_balance(monthly: DataFrame) -> DataFrame:
     return monthly.withColumn("balance", F.sum("net").over(w))
 
 
-def closing_balance(txns: DataFrame) -> DataFrame:
-    """Each customer's closing balance at the end of every month in which they transacted."""
+def carry_over_months(bal: DataFrame) -> DataFrame:
+    """Running balances on a month spine: one row per customer for every month from their first
+    month with transactions through the last month of the data, inactive months carrying the
+    previous balance. The spine per customer is bounded by the data's span in months."""
+    start = F.make_date("year", "month", F.lit(1))
+    dated = bal.withColumn("month_start", start)
+    last = dated.agg(F.max("month_start")).scalar()
+    spine = dated.groupBy("customer_id").agg(F.min("month_start").alias("first")).select(
+        "customer_id", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    w = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    filled = spine.join(dated.select("customer_id", "month_start", "balance"), ["customer_id", "month_start"], "left")
+    return filled.select("customer_id", F.year("month_start").alias("year"), F.month("month_start").alias("month"),
+                         F.last("balance", ignorenulls=True).over(w).alias("balance"))
+
+
+def closing_balance(txns: DataFrame, carry_over: bool = False) -> DataFrame:
+    """Each customer's closing balance at the end of every month in which they transacted; with
+    ``carry_over=True`` also of every later month of the data, the balance carried over."""
     bal = running_balance(monthly_net(txns, deposit_positive()))
+    if carry_over:
+        bal = carry_over_months(bal)
     return bal.select("customer_id", F.col("year").cast("int"), F.col("month").cast("int"),
                       month_name(F.make_date("year", "month", F.lit(1))).alias("month_name"),
                       F.col("balance").cast("bigint").alias("closing_balance"))
