@@ -163,12 +163,15 @@ def _lines_per_order(lines: DataFrame) -> DataFrame:
                                          F.min("customer_id").alias("customer_id"))
 
 
-def pickup_delay(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mean minutes from order to pickup per courier, weighted by the order's line count."""
-    per_order = (lines.filter(F.col("order_time").isNotNull()).groupBy("order_id", "order_time")
-                 .agg(F.count(F.lit(1)).alias("n")))
+def pickup_delay(lines: DataFrame, runs: DataFrame, per_order: bool = False) -> DataFrame:
+    """Mean minutes from order to pickup per courier, weighted by the order's line count as
+    published; ``per_order=True`` weighs every order once."""
+    per_order_rows = (lines.filter(F.col("order_time").isNotNull()).groupBy("order_id", "order_time")
+                      .agg(F.count(F.lit(1)).alias("n")))
+    if per_order:
+        per_order_rows = per_order_rows.withColumn("n", F.lit(1).cast("bigint"))
     picked = runs.filter(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
-    j = per_order.join(picked, "order_id")
+    j = per_order_rows.join(picked, "order_id")
     minutes = _minutes_between(F.col("order_time"), F.col("pickup_time"))
     agg = j.groupBy("runner_id").agg(F.sum(minutes * F.col("n")).alias("s"), F.sum("n").alias("w"))
     return agg.select("runner_id", (F.col("s") / F.col("w")).alias("avg_pickup_time_minutes"))
@@ -183,9 +186,12 @@ def prep_time(lines: DataFrame, runs: DataFrame) -> DataFrame:
                     _minutes_between(F.col("order_time"), F.col("pickup_time")).alias("preparation_time_minutes"))
 
 
-def customer_distance(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Mean delivery distance per customer over their lines (bigger orders weigh more)."""
+def customer_distance(lines: DataFrame, runs: DataFrame, per_order: bool = False) -> DataFrame:
+    """Mean delivery distance per customer over their lines (bigger orders weigh more), as
+    published; ``per_order=True`` weighs every order once."""
     per = lines.groupBy("customer_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    if per_order:
+        per = per.withColumn("n", F.lit(1).cast("bigint"))
     far = runs.filter(F.col("distance").isNotNull()).select("order_id", "distance")
     j = per.join(far, "order_id")
     agg = j.groupBy("customer_id").agg(F.sum(F.col("distance") * F.col("n")).alias("s"), F.sum("n").alias("w"))
@@ -309,12 +315,30 @@ def item_labels(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     return labelled
 
 
-def ingredient_usage(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Uses of each topping by the standard recipes of all ordered pizzas (modifiers ignored)."""
-    per_type = lines.filter(F.col("pizza_id").isin(*PIZZA_NAMES)).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("n"))
-    recipe_items = recipes.select("pizza_id", F.explode("toppings").alias("topping_id"))
-    uses = per_type.join(recipe_items, "pizza_id").join(toppings.select("topping_id", "topping_name"), "topping_id")
-    return uses.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("total_quantity"))
+def ingredient_usage(lines: DataFrame, recipes: DataFrame, toppings: DataFrame,
+                     delivered_runs: DataFrame | None = None, apply_changes: bool = False) -> DataFrame:
+    """Uses of each topping by the standard recipes of all ordered pizzas (modifiers ignored),
+    as published.
+
+    ``delivered_runs`` (cleaned runs) restricts the count to delivered pizzas, and
+    ``apply_changes=True`` uses each pizza's own toppings: its recipe less its exclusions,
+    plus every extra. Lines are first counted per (pizza, exclusions, extras), so toppings
+    are expanded once per distinct combination, not once per line.
+    """
+    known = lines.filter(F.col("pizza_id").isin(*PIZZA_NAMES))
+    if delivered_runs is not None:
+        known = delivered_lines(known, delivered_runs)
+    if not apply_changes:
+        per_type = known.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("n"))
+        recipe_items = recipes.select("pizza_id", F.explode("toppings").alias("topping_id"))
+        uses = per_type.join(recipe_items, "pizza_id")
+    else:
+        none = F.array().cast("array<int>")
+        combos = known.groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("n"))
+        used = F.concat(F.array_except("toppings", F.coalesce("exclusions", none)), F.coalesce("extras", none))
+        uses = combos.join(recipes, "pizza_id").select("n", F.explode(used).alias("topping_id"))
+    named = uses.join(toppings.select("topping_id", "topping_name"), "topping_id")
+    return named.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("total_quantity"))
 
 
 def order_summary(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
