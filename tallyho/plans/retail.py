@@ -16,7 +16,7 @@ broadcasts when its measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import money, pct, round_half_up
@@ -63,28 +63,36 @@ def basket_stats(lines: DataFrame) -> DataFrame:
         F.try_divide(F.col("lines").cast("double"), F.col("unique_transactions").cast("double")).alias("avg_unique_prods"))
 
 
-def revenue_quartiles(lines: DataFrame) -> DataFrame:
-    """Exact interpolated 25th, 50th and 75th percentiles of line net.
+def _nets(lines: DataFrame, per_transaction: bool) -> DataFrame:
+    """Non-NULL net cents per line, or per transaction (the sum of its lines) when asked."""
+    m = with_money(lines)
+    if per_transaction:
+        m = m.groupBy("txn_id").agg(F.sum("net_cents").alias("net_cents"))
+    return m.filter(F.col("net_cents").isNotNull())
+
+
+def revenue_quartiles(lines: DataFrame, per_transaction: bool = False) -> DataFrame:
+    """Exact interpolated 25th, 50th and 75th percentiles of line net, as published;
+    ``per_transaction=True`` takes them over transaction totals instead.
 
-    Lines are first counted per distinct net value and the counts are handed to
-    ``percentile`` as frequencies, so the final merge holds one entry per distinct value
-    instead of one per line.
+    Values are first counted per distinct net and the counts are handed to ``percentile``
+    as frequencies, so the final merge holds one entry per distinct value instead of one per
+    line.
     """
-    per_value = (with_money(lines).filter(F.col("net_cents").isNotNull())
-                 .groupBy("net_cents").agg(F.count(F.lit(1)).alias("freq")))
+    per_value = _nets(lines, per_transaction).groupBy("net_cents").agg(F.count(F.lit(1)).alias("freq"))
     q = per_value.agg(F.percentile(F.col("net_cents"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
                                    F.col("freq")).alias("q"))
     return q.select(*[(F.col("q")[i] / 100.0).alias(name) for i, name in
                       enumerate(["percentile_25", "percentile_50", "percentile_75"])])
 
 
-def revenue_quartiles_approx(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+def revenue_quartiles_approx(lines: DataFrame, accuracy: int = 10000, per_transaction: bool = False) -> DataFrame:
     """Quartiles of line net from a mergeable quantile sketch; rank error at most 1/accuracy.
 
     Each returned value is a line net taken from the data. Memory per task is bounded by
     the sketch size, independent of the number of lines.
     """
-    nets = with_money(lines).filter(F.col("net_cents").isNotNull())
+    nets = _nets(lines, per_transaction)
     q = nets.agg(F.percentile_approx("net_cents", [0.25, 0.5, 0.75], accuracy).alias("q"))
     return q.select(*[(F.col("q")[i] / 100.0).alias(name) for i, name in
                       enumerate(["percentile_25", "percentile_50", "percentile_75"])])
@@ -149,25 +157,33 @@ def category_best_seller(lines: DataFrame, details: DataFrame) -> DataFrame:
     return _best_seller(lines, details, "category_name")
 
 
-def _share(lines, details, group, out):
+def _share(lines, details, group, out, within_parent=False):
     per_product = _per_product(lines)
-    total = per_product.agg(F.sum("net_cents")).scalar()
     known = _catalogued(per_product, details, *group)
     per = known.groupBy(*group).agg(F.sum("net_cents").alias("net_cents"))
+    if within_parent:
+        # The per-level rows are few (bounded by the catalogue), so the parent total is a
+        # window over them; the top level's parent is all catalogued sales.
+        total = F.sum("net_cents").over(Window.partitionBy(*group[:-1]))
+    else:
+        total = per_product.agg(F.sum("net_cents")).scalar()
     return per.select(*group, round_half_up(pct(F.col("net_cents"), total), 2).alias(out))
 
 
-def product_share(lines: DataFrame, details: DataFrame) -> DataFrame:
-    """Each product's share of the net of all lines (unknown products included), 2 dp."""
-    return _share(lines, details, ["segment_name", "product_name"], "rev_percentage")
+def product_share(lines: DataFrame, details: DataFrame, within_parent: bool = False) -> DataFrame:
+    """Each product's share of the net of all lines (unknown products included), 2 dp, as
+    published; ``within_parent=True`` gives its share of its segment instead."""
+    return _share(lines, details, ["segment_name", "product_name"], "rev_percentage", within_parent)
 
 
-def segment_share(lines: DataFrame, details: DataFrame) -> DataFrame:
-    return _share(lines, details, ["category_name", "segment_name"], "rev_seg_percentage")
+def segment_share(lines: DataFrame, details: DataFrame, within_parent: bool = False) -> DataFrame:
+    """Each segment's share of all net revenue, or of its category with ``within_parent=True``."""
+    return _share(lines, details, ["category_name", "segment_name"], "rev_seg_percentage", within_parent)
 
 
-def category_share(lines: DataFrame, details: DataFrame) -> DataFrame:
-    return _share(lines, details, ["category_name"], "rev_category_percentage")
+def category_share(lines: DataFrame, details: DataFrame, within_parent: bool = False) -> DataFrame:
+    """Each category's share of all net revenue, or of catalogued revenue with ``within_parent=True``."""
+    return _share(lines, details, ["category_name"], "rev_category_percentage", within_parent)
 
 
 def penetration(lines: DataFrame, details: DataFrame) -> DataFrame:

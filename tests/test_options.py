@@ -91,3 +91,38 @@ def test_product_funnel_any_add(spark):
     every = product_funnel(events, pages, any_add=True).collect()[0]
     assert [single[c] for c in cols] == [2, 3, 1, 0]
     assert [every[c] for c in cols] == [2, 3, 1, 1]
+
+
+def _basket(spark):
+    lines = spark.createDataFrame([
+        ("p1", 1, 100, 0, "t1"), ("p2", 2, 50, 0, "t1"), ("p1", 1, 100, 10, "t2"),
+        ("p3", 3, 10, 0, "t3"), ("zz", 1, 40, 0, "t3"), ("p2", 1, 50, None, "t4"),
+    ], "prod_id string, qty int, price int, discount int, txn_id string")
+    details = spark.createDataFrame([
+        ("p1", "A", "S1", "p1 S1 - A"), ("p2", "A", "S1", "p2 S1 - A"), ("p3", "B", "S2", "p3 S2 - B"),
+    ], "product_id string, category_name string, segment_name string, product_name string")
+    return lines, details
+
+
+def test_revenue_quartiles_per_transaction(spark):
+    from tallyho.plans.retail import revenue_quartiles
+    lines, _ = _basket(spark)
+    per_line = revenue_quartiles(lines).collect()[0]
+    per_txn = revenue_quartiles(lines, per_transaction=True).collect()[0]
+    # line nets 100, 100, 90, 30, 40 and transaction nets 200, 90, 70
+    assert tuple(per_line) == (40.0, 90.0, 100.0)
+    assert tuple(per_txn) == (80.0, 90.0, 145.0)
+
+
+def test_shares_within_parent(spark):
+    from tallyho.plans.retail import category_share, product_share, segment_share
+    lines, details = _basket(spark)
+    # catalogued nets: p1 190, p2 100 (the NULL-discount line counts nothing), p3 30; all lines 360
+    published = {r.product_name: r.rev_percentage for r in product_share(lines, details).collect()}
+    within = {r.product_name: r.rev_percentage for r in product_share(lines, details, within_parent=True).collect()}
+    assert published == {"p1 S1 - A": 52.78, "p2 S1 - A": 27.78, "p3 S2 - B": 8.33}
+    assert within == {"p1 S1 - A": 65.52, "p2 S1 - A": 34.48, "p3 S2 - B": 100.0}
+    seg = {r.segment_name: r.rev_seg_percentage for r in segment_share(lines, details, within_parent=True).collect()}
+    assert seg == {"S1": 100.0, "S2": 100.0}
+    cat = {r.category_name: r.rev_category_percentage for r in category_share(lines, details, within_parent=True).collect()}
+    assert cat == {"A": 90.63, "B": 9.38}
