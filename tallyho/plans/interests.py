@@ -157,12 +157,34 @@ def _month_composition(filt: DataFrame, imap: DataFrame) -> DataFrame:
             .agg(F.max("composition").alias("max_composition")))
 
 
-def top_composition(filt: DataFrame, imap: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(_month_composition(filt, imap), "max_composition", k, ["month_year", "interest_id", "interest_name"])
-
-
-def bottom_composition(filt: DataFrame, imap: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(_month_composition(filt, imap), "max_composition", k, ["month_year", "interest_id", "interest_name"],
+def _best_month(per_month: DataFrame, highest: bool) -> DataFrame:
+    """One row per interest: its month with the highest (or lowest) composition, ties to the
+    earliest month. A partial/final aggregate per interest, no window."""
+    sign = -1 if highest else 1
+    pick = F.min_by(F.struct("month_year", "max_composition"),
+                    F.struct((F.col("max_composition") * sign).alias("c"), F.col("month_year")))
+    best = per_month.groupBy("interest_id", "interest_name").agg(pick.alias("b"))
+    return best.select(F.col("b.month_year").alias("month_year"), "interest_id", "interest_name",
+                       F.col("b.max_composition").alias("max_composition"))
+
+
+def top_composition(filt: DataFrame, imap: DataFrame, k: int = 10, best_month_per_interest: bool = False) -> DataFrame:
+    """The k interest-months with the highest composition; an interest can fill several places,
+    as published. ``best_month_per_interest=True`` ranks each interest by its best month only."""
+    per_month = _month_composition(filt, imap)
+    if best_month_per_interest:
+        per_month = _best_month(per_month, highest=True)
+    return top_k(per_month, "max_composition", k, ["month_year", "interest_id", "interest_name"])
+
+
+def bottom_composition(filt: DataFrame, imap: DataFrame, k: int = 10,
+                       best_month_per_interest: bool = False) -> DataFrame:
+    """The k interest-months with the lowest composition; ``best_month_per_interest=True``
+    ranks each interest by its lowest month only."""
+    per_month = _month_composition(filt, imap)
+    if best_month_per_interest:
+        per_month = _best_month(per_month, highest=False)
+    return top_k(per_month, "max_composition", k, ["month_year", "interest_id", "interest_name"],
                  descending=False)
 
 
@@ -209,6 +231,24 @@ def monthly_top(index: DataFrame, imap: DataFrame, k: int = 10) -> DataFrame:
                          F.col("ranks").cast("int"))
 
 
+def _calendar_leader(leaders: DataFrame, start: date, end: date) -> DataFrame:
+    one = leaders.groupBy("month_year").agg(
+        F.min_by(F.struct("interest_id", "interest_name", "m"), F.col("__id")).alias("x")).select("month_year", "x.*")
+    one = one.withColumn("__mi", F.year("month_year") * 12 + F.month("month_year"))
+    w = Window.orderBy("__mi")
+
+    def label(back):
+        at = w.rangeBetween(-back, -back)
+        return F.concat(F.first("interest_name").over(at), F.lit(" : "), F.first("m").over(at).cast("string"))
+
+    frame = w.rangeBetween(-2, 0)
+    out = one.select(
+        "month_year", "interest_id", "interest_name", F.col("m").alias("max_index_composition"),
+        _mean_2dp(F.sum("m").over(frame), F.count("m").over(frame)).alias("three_month_moving_avg"),
+        label(1).alias("one_month_ago"), label(2).alias("two_month_ago"))
+    return out.filter(F.col("month_year").between(F.lit(start), F.lit(end)))
+
+
 def top_frequency(top: DataFrame) -> DataFrame:
     per_name = top.groupBy("interest_name").agg(F.count(F.lit(1)).cast("bigint").alias("counts"))
     pairs = top.select("interest_id", "interest_name").distinct()
@@ -226,18 +266,24 @@ def top_average(top: DataFrame) -> DataFrame:
 
 
 def rolling_leader(index: DataFrame, imap: DataFrame, start: date = date(2018, 9, 1),
-                   end: date = date(2019, 8, 1)) -> DataFrame:
+                   end: date = date(2019, 8, 1), one_per_month: bool = False) -> DataFrame:
     """Each month's leading interest by avg_composition with a 3-row moving average of the
     leading value and the two previous leaders as 'name : value'.
 
     The monthly maximum is taken over all index rows; leaders must have a map entry. The
     windows run over the few leader rows in (month_year, interest_id) order, and the date
     range is applied after them, so the first months in range still see earlier leaders.
+    As published, tied leaders and missing months shift the row windows;
+    ``one_per_month=True`` keeps one leader per month (the smallest id) and runs the windows
+    over calendar months, so the average covers the present months among the last three and
+    a previous leader is NULL when that month had none.
     """
     best = index.groupBy("month_year").agg(F.max("avg_composition").alias("m"))
     leaders = (index.join(best, "month_year").filter(F.col("avg_composition") == F.col("m"))
                .select("month_year", "interest_id", "m"))
     leaders = with_map(leaders, imap, "interest_name")
+    if one_per_month:
+        return _calendar_leader(leaders, start, end)
     w = Window.orderBy("month_year", "interest_id")
     frame = w.rowsBetween(-2, 0)
     prev_label = F.concat(F.coalesce(F.lag("interest_name").over(w), F.lit("")), F.lit(" : "),
