@@ -150,16 +150,24 @@ def days_to_annual(subs: DataFrame) -> DataFrame:
 def days_histogram(subs: DataFrame, width: int = 30) -> DataFrame:
     """Trial-to-annual gaps counted in ``width``-day buckets labelled '{w*g+1}-{w*(g+1)} days'.
 
-    Every (annual, trial) pair of a customer is a gap. After de-duplication a customer has
-    at most one trial and one annual row per day, so the pairs per customer are bounded
-    by the square of the calendar span and never by the volume of the feed.
+    Every (annual, trial) pair of a customer is a gap, but pairs are never emitted as rows:
+    each customer's distinct trial days are gathered into one sorted array (after
+    de-duplication at most one per calendar day, so bounded by the data's span, not its
+    volume), and each annual start counts the trials of every bucket with array filters.
+    An annual start yields at most one row per bucket its gaps fall in.
     """
     d = distinct_starts(subs)
-    trials = d.filter(F.col("plan_id") == TRIAL).select("customer_id", F.col("start_date").alias("t"))
-    annual = d.filter(F.col("plan_id") == ANNUAL).select("customer_id", F.col("start_date").alias("a"))
-    gaps = annual.join(trials, "customer_id").select(F.abs(F.datediff("a", "t")).alias("gap"))
-    g = F.floor(F.col("gap") / width).cast("bigint")
-    per = gaps.groupBy(g.alias("group_day")).agg(F.count(F.lit(1)).cast("bigint").alias("number_days"))
+    trials = (d.filter(F.col("plan_id") == TRIAL)
+              .groupBy("customer_id").agg(F.array_sort(F.collect_set(F.unix_date("start_date"))).alias("t")))
+    annual = d.filter(F.col("plan_id") == ANNUAL).select("customer_id", F.unix_date("start_date").alias("a"))
+    a = F.col("a")
+    far = F.greatest(F.abs(a - F.element_at("t", 1)), F.abs(a - F.element_at("t", -1)))
+    counts = F.transform(
+        F.sequence(F.lit(0), F.floor(far / width).cast("int")),
+        lambda g: F.struct(g.alias("g"), F.size(F.filter("t", lambda t: F.floor(F.abs(a - t) / width) == g)).alias("n")))
+    per_annual = annual.join(trials, "customer_id").select(F.explode(counts).alias("c")).filter(F.col("c.n") > 0)
+    per = per_annual.groupBy(F.col("c.g").cast("bigint").alias("group_day")).agg(
+        F.sum("c.n").cast("bigint").alias("number_days"))
     label = F.concat((F.col("group_day") * width + 1).cast("string"), F.lit("-"),
                      ((F.col("group_day") + 1) * width).cast("string"), F.lit(" days"))
     return per.select("group_day", label.alias("days"), "number_days")
