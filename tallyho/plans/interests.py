@@ -212,8 +212,8 @@ def volatile_extremes(filt: DataFrame, imap: DataFrame, k: int = 5) -> DataFrame
         "interest_id", "interest_name", F.col("month_year").alias("min_year"), F.col("lo").alias("min_percentile"))
     highs = rows.filter(F.col("percentile_ranking") == F.col("hi")).select(
         "interest_id", F.col("month_year").alias("max_year"), F.col("hi").alias("max_percentile"))
-    return lows.join(highs, "interest_id").select("interest_id", "interest_name", "min_year", "min_percentile",
-                                                  "max_year", "max_percentile").dropDuplicates()
+    return lows.dropDuplicates().join(highs.dropDuplicates(), "interest_id").select(
+        "interest_id", "interest_name", "min_year", "min_percentile", "max_year", "max_percentile")
 
 
 def index_table(clean: DataFrame) -> DataFrame:
