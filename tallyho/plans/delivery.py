@@ -19,6 +19,8 @@ the toppings dimension, so labelling lines needs no shuffle of the lines.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,11 +146,16 @@ def weekday_volume(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total_orders"))
 
 
-def runner_signups(runners: DataFrame) -> DataFrame:
-    """Courier registrations per week, weeks starting on Monday.
+def runner_signups(runners: DataFrame, anchor: date | None = None) -> DataFrame:
+    """Courier registrations per week, weeks starting on Monday; with ``anchor`` the weeks
+    start on that date and every seventh day from it (before and after).
 
     runners (runner_id, registration_date)."""
-    week = F.date_trunc("week", F.col("registration_date")).cast("date")
+    if anchor is None:
+        week = F.date_trunc("week", F.col("registration_date")).cast("date")
+    else:
+        offset = F.floor(F.datediff("registration_date", F.lit(anchor)) / 7).cast("int") * 7
+        week = F.date_add(F.lit(anchor), offset)
     return runners.groupBy(week.alias("week_start")).agg(F.count(F.lit(1)).cast("bigint").alias("runners_signed_up"))
 
 

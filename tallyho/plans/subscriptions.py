@@ -147,9 +147,13 @@ def days_to_annual(subs: DataFrame) -> DataFrame:
                                    F.nullif(F.col("pairs"), F.lit(0)).cast("double")).alias("average_day"))
 
 
-def days_histogram(subs: DataFrame, width: int = 30) -> DataFrame:
+def days_histogram(subs: DataFrame, width: int = 30, align_labels: bool = False) -> DataFrame:
     """Trial-to-annual gaps counted in ``width``-day buckets labelled '{w*g+1}-{w*(g+1)} days'.
 
+    As published the bucket is floor(gap / width), so a gap of exactly 30 days is labelled
+    '31-60 days'; ``align_labels=True`` buckets on gap - 1 (same-day gaps in the first
+    bucket), so every gap lies inside its label.
+
     Every (annual, trial) pair of a customer is a gap, but pairs are never emitted as rows:
     each customer's distinct trial days are gathered into one sorted array (after
     de-duplication at most one per calendar day, so bounded by the data's span, not its
@@ -161,10 +165,14 @@ def days_histogram(subs: DataFrame, width: int = 30) -> DataFrame:
               .groupBy("customer_id").agg(F.array_sort(F.collect_set(F.unix_date("start_date"))).alias("t")))
     annual = d.filter(F.col("plan_id") == ANNUAL).select("customer_id", F.unix_date("start_date").alias("a"))
     a = F.col("a")
+
+    def bucket(gap):
+        return F.floor((F.greatest(gap - 1, F.lit(0)) if align_labels else gap) / width).cast("int")
+
     far = F.greatest(F.abs(a - F.element_at("t", 1)), F.abs(a - F.element_at("t", -1)))
     counts = F.transform(
-        F.sequence(F.lit(0), F.floor(far / width).cast("int")),
-        lambda g: F.struct(g.alias("g"), F.size(F.filter("t", lambda t: F.floor(F.abs(a - t) / width) == g)).alias("n")))
+        F.sequence(F.lit(0), bucket(far)),
+        lambda g: F.struct(g.alias("g"), F.size(F.filter("t", lambda t: bucket(F.abs(a - t)) == g)).alias("n")))
     per_annual = annual.join(trials, "customer_id").select(F.explode(counts).alias("c")).filter(F.col("c.n") > 0)
     per = per_annual.groupBy(F.col("c.g").cast("bigint").alias("group_day")).agg(
         F.sum("c.n").cast("bigint").alias("number_days"))

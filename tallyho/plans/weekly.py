@@ -31,11 +31,19 @@ def _label(code: Column, mapping: dict) -> Column:
     return expr
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Typed, enriched weekly rows; ``customer_type`` is dropped."""
+def clean(raw: DataFrame, fractional_avg: bool = False) -> DataFrame:
+    """Typed, enriched weekly rows; ``customer_type`` is dropped.
+
+    ``avg_transaction`` is sales divided by transactions, truncated to a whole number as
+    published; ``fractional_avg=True`` keeps the fraction, rounded half up to 2 places.
+    """
     week = F.try_to_timestamp(F.col("week_date"), F.lit("d/M/yy")).cast("date")
     segment = F.when(F.col("segment") == "null", F.lit(UNKNOWN)).otherwise(F.col("segment"))
-    avg_txn = F.when(F.col("transactions") != 0, F.expr("sales div transactions")).cast("double")
+    if fractional_avg:
+        avg_txn = round_half_up(F.try_divide(F.col("sales").cast("double"),
+                                             F.nullif(F.col("transactions"), F.lit(0)).cast("double")), 2)
+    else:
+        avg_txn = F.when(F.col("transactions") != 0, F.expr("sales div transactions")).cast("double")
     return raw.select(
         week.alias("week_date"),
         F.weekofyear(week).alias("week_number"),

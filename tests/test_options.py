@@ -126,3 +126,34 @@ def test_shares_within_parent(spark):
     assert seg == {"S1": 100.0, "S2": 100.0}
     cat = {r.category_name: r.rev_category_percentage for r in category_share(lines, details, within_parent=True).collect()}
     assert cat == {"A": 90.63, "B": 9.38}
+
+
+def test_runner_signups_anchored_weeks(spark):
+    from tallyho.plans.delivery import runner_signups
+    runners = spark.createDataFrame([(1, D(2021, 1, 1)), (2, D(2021, 1, 3)), (3, D(2021, 1, 4)), (4, D(2021, 1, 8)),
+                                     (5, D(2020, 12, 31))], "runner_id int, registration_date date")
+    monday = sorted(tuple(r) for r in runner_signups(runners).collect())
+    anchored = sorted(tuple(r) for r in runner_signups(runners, anchor=D(2021, 1, 1)).collect())
+    assert monday == [(D(2020, 12, 28), 3), (D(2021, 1, 4), 2)]
+    assert anchored == [(D(2020, 12, 25), 1), (D(2021, 1, 1), 3), (D(2021, 1, 8), 1)]
+
+
+def test_days_histogram_aligned_labels(spark):
+    from tallyho.plans.subscriptions import days_histogram
+    base = D(2020, 1, 1)
+    subs = spark.createDataFrame([(1, 0, base), (1, 3, base + dt.timedelta(days=30)),
+                                  (2, 0, base), (2, 3, base), (3, 0, base), (3, 3, base + dt.timedelta(days=31))],
+                                 "customer_id bigint, plan_id int, start_date date")
+    published = sorted(tuple(r) for r in days_histogram(subs).collect())
+    aligned = sorted(tuple(r) for r in days_histogram(subs, align_labels=True).collect())
+    assert published == [(0, "1-30 days", 1), (1, "31-60 days", 2)]
+    assert aligned == [(0, "1-30 days", 2), (1, "31-60 days", 1)]
+
+
+def test_weekly_clean_fractional_average(spark):
+    from tallyho.plans.weekly import clean
+    raw = spark.createDataFrame([("31/8/20", "ASIA", "Retail", "C1", "New", 7, 100), ("7/9/20", "ASIA", "Retail", "null",
+                                 "New", 0, 5)], "week_date string, region string, platform string, segment string, "
+                                "customer_type string, transactions int, sales int")
+    assert [r.avg_transaction for r in clean(raw).collect()] == [14.0, None]
+    assert [r.avg_transaction for r in clean(raw, fractional_avg=True).collect()] == [14.29, None]
