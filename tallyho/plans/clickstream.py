@@ -16,7 +16,7 @@ shuffle; per-visit facts are computed from rows already reduced to one per (visi
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -193,12 +193,14 @@ def conversion_rates(funnel: DataFrame) -> DataFrame:
         round_half_up(F.avg(ratio(F.col("cart_add_purchase"), F.col("cart_adds"))), 2).alias("avg_rate_cart_to_purchase"))
 
 
-def campaign_of(ts: Column) -> Column:
+def campaign_of(ts: Column, closed: bool = False) -> Column:
+    """The campaign whose open interval (start, end) holds ``ts``, as published (so a campaign
+    stops at the start of its last day); ``closed=True`` uses [start, end day + 1 day)."""
     expr = F.lit(None).cast("string")
     for name, start, end in reversed(CAMPAIGNS):
         lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
-        hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
-        inside = (ts > lo) & (ts < hi)
+        hi = F.lit((end + timedelta(days=1) if closed else end).isoformat(sep=" ")).cast("timestamp_ntz")
+        inside = ((ts >= lo) if closed else (ts > lo)) & (ts < hi)
         expr = F.when(inside, F.lit(name)).otherwise(expr)
     return expr
 
@@ -212,25 +214,36 @@ def visit_events(events: DataFrame, users: DataFrame, pages: DataFrame) -> DataF
             .join(pages.select("page_id", "page_name", "product_id"), "page_id"))
 
 
-def summarize_visits(rows: DataFrame) -> DataFrame:
-    """One summary row per (visit, user) from rows produced by ``visit_events``."""
+def summarize_visits(rows: DataFrame, views_only: bool = False, purchase_flag: bool = False,
+                     closed_campaigns: bool = False) -> DataFrame:
+    """One summary row per (visit, user) from rows produced by ``visit_events``.
+
+    As published, ``page_views`` counts every event, ``purchase`` counts purchase events and
+    campaigns use open intervals. ``views_only=True`` counts page views only,
+    ``purchase_flag=True`` makes ``purchase`` 0 or 1, and ``closed_campaigns=True`` includes
+    each campaign's last day.
+    """
     carted = F.when(_is(CART_ADD) & F.col("product_id").isNotNull(), F.col("page_name"))
+    views = F.count_if(_is(PAGE_VIEW)) if views_only else F.count(F.lit(1))
+    purchases = F.max(_is(PURCHASE).cast("int")) if purchase_flag else F.count_if(_is(PURCHASE))
     agg = rows.withColumn("carted", carted).groupBy("user_id", "visit_id").agg(
         F.min("event_time").alias("visit_start_time"),
-        F.count(F.lit(1)).cast("bigint").alias("page_views"),
+        views.cast("bigint").alias("page_views"),
         F.count_if(_is(CART_ADD)).cast("bigint").alias("cart_adds"),
-        F.count_if(_is(PURCHASE)).cast("bigint").alias("purchase"),
+        F.coalesce(purchases, F.lit(0)).cast("bigint").alias("purchase"),
         F.count_if(_is(IMPRESSION)).cast("bigint").alias("impressions"),
         F.count_if(_is(CLICK)).cast("bigint").alias("click"),
         F.expr("listagg(carted, ', ') WITHIN GROUP (ORDER BY sequence_number)").alias("cart_products"))
     return agg.select("user_id", "visit_id", "visit_start_time", "page_views", "cart_adds", "purchase",
-                      "impressions", "click", campaign_of(F.col("visit_start_time")).alias("campaign"),
+                      "impressions", "click",
+                      campaign_of(F.col("visit_start_time"), closed_campaigns).alias("campaign"),
                       "cart_products")
 
 
-def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per visit and user: activity counts, campaign and carted products in order."""
-    return summarize_visits(visit_events(events, users, pages))
+def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame, **readings) -> DataFrame:
+    """One row per visit and user: activity counts, campaign and carted products in order.
+    ``readings`` are the options of ``summarize_visits``."""
+    return summarize_visits(visit_events(events, users, pages), **readings)
 
 
 # ---------------------------------------------------------------- jobs over a table folder

@@ -157,3 +157,21 @@ def test_weekly_clean_fractional_average(spark):
                                 "customer_type string, transactions int, sales int")
     assert [r.avg_transaction for r in clean(raw).collect()] == [14.0, None]
     assert [r.avg_transaction for r in clean(raw, fractional_avg=True).collect()] == [14.29, None]
+
+
+def test_visit_summary_readings(spark):
+    from tallyho.plans.clickstream import visit_summary
+    T = dt.datetime
+    events = spark.createDataFrame([
+        ("v1", "c1", 1, 1, 1, T(2020, 1, 14, 9, 0)), ("v1", "c1", 2, 2, 2, T(2020, 1, 14, 9, 1)),
+        ("v1", "c1", 13, 3, 3, T(2020, 1, 14, 9, 2)), ("v1", "c1", 13, 3, 4, T(2020, 1, 14, 9, 3)),
+        ("v1", "c1", 1, 4, 5, T(2020, 1, 14, 9, 4)),
+    ], "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, event_time timestamp_ntz")
+    users = spark.createDataFrame([(7, "c1", T(2020, 1, 1))], "user_id bigint, cookie_id string, start_date timestamp_ntz")
+    pages = spark.createDataFrame([(1, "Home Page", None, None), (2, "Salmon", "Fish", 1), (13, "Confirmation", None, None)],
+                                  "page_id int, page_name string, product_category string, product_id int")
+    cols = ["page_views", "cart_adds", "purchase", "campaign", "cart_products"]
+    published = visit_summary(events, users, pages).collect()[0]
+    other = visit_summary(events, users, pages, views_only=True, purchase_flag=True, closed_campaigns=True).collect()[0]
+    assert [published[c] for c in cols] == [5, 1, 2, None, "Salmon"]
+    assert [other[c] for c in cols] == [1, 1, 1, "BOGOF - Fishing For Compliments", "Salmon"]
