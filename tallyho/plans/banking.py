@@ -103,15 +103,18 @@ def deposit_averages(txns: DataFrame) -> DataFrame:
                    F.avg("total").alias("avg_deposit_amount"))
 
 
-def active_customers(txns: DataFrame) -> DataFrame:
-    """Per month number (years pooled): customers with more than one deposit and at least one
-    purchase or withdrawal in the month."""
-    per = txns.groupBy("customer_id", F.month("txn_date").alias("month_id")).agg(
+def active_customers(txns: DataFrame, by_year: bool = False) -> DataFrame:
+    """Per month number (years pooled, as published): customers with more than one deposit and
+    at least one purchase or withdrawal in the month. ``by_year=True`` keeps the years apart
+    and adds a ``year`` column."""
+    years = [F.year("txn_date").alias("year")] if by_year else []
+    per = txns.groupBy("customer_id", *years, F.month("txn_date").alias("month_id")).agg(
         F.count_if(F.col("txn_type") == "deposit").alias("deposits"),
         F.count_if(F.col("txn_type").isin("purchase", "withdrawal")).alias("spends"))
     active = per.filter((F.col("deposits") > 1) & (F.col("spends") >= 1))
-    out = active.groupBy("month_id").agg(F.count(F.lit(1)).cast("bigint").alias("active_customer_count"))
-    return out.select("month_id", month_name(F.make_date(F.lit(2000), F.col("month_id"), F.lit(1))).alias("month_name"),
+    keys = ["year", "month_id"] if by_year else ["month_id"]
+    out = active.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("active_customer_count"))
+    return out.select(*keys, month_name(F.make_date(F.lit(2000), F.col("month_id"), F.lit(1))).alias("month_name"),
                       "active_customer_count")
 
 

@@ -63,19 +63,25 @@ def user_cookies(users: DataFrame) -> DataFrame:
     return agg.select(F.col("user_count").cast("bigint"), round_half_up(F.col("avg"), 2).alias("avg_cookie"))
 
 
-def monthly_visits(events: DataFrame) -> DataFrame:
-    """Distinct visits per month name (years pooled)."""
-    return events.groupBy(month_name(F.col("event_time")).alias("month_name")).agg(
+def _month_keys(by_year: bool) -> list:
+    keys = [month_name(F.col("event_time")).alias("month_name")]
+    return [F.year("event_time").alias("year")] + keys if by_year else keys
+
+
+def monthly_visits(events: DataFrame, by_year: bool = False) -> DataFrame:
+    """Distinct visits per month name (years pooled, as published; ``by_year=True`` keeps the
+    years apart and adds a ``year`` column)."""
+    return events.groupBy(*_month_keys(by_year)).agg(
         F.count_distinct("visit_id").cast("bigint").alias("visits"))
 
 
-def monthly_visits_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def monthly_visits_approx(events: DataFrame, rsd: float = 0.01, by_year: bool = False) -> DataFrame:
     """Estimated distinct visits per month name from HyperLogLog++ sketches.
 
     Memory per group is fixed by ``rsd`` (relative standard deviation), whatever the feed
     size, and sketches merge across tasks, so no shuffle of visit ids is needed.
     """
-    return events.groupBy(month_name(F.col("event_time")).alias("month_name")).agg(
+    return events.groupBy(*_month_keys(by_year)).agg(
         F.approx_count_distinct("visit_id", rsd).cast("bigint").alias("visits"))
 
 

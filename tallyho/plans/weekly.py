@@ -73,8 +73,11 @@ def yearly_transactions(weekly: DataFrame) -> DataFrame:
     return weekly.groupBy("calendar_year").agg(F.count("transactions").cast("bigint").alias("total_transactions"))
 
 
-def region_month_sales(weekly: DataFrame) -> DataFrame:
-    return weekly.groupBy("region", "month_number").agg(F.sum("sales").cast("bigint").alias("total_sales"))
+def region_month_sales(weekly: DataFrame, by_year: bool = False) -> DataFrame:
+    """Total sales per region and month number, years pooled as published; ``by_year=True``
+    keeps the years apart."""
+    keys = ["region", "calendar_year", "month_number"] if by_year else ["region", "month_number"]
+    return weekly.groupBy(*keys).agg(F.sum("sales").cast("bigint").alias("total_sales"))
 
 
 def platform_transactions(weekly: DataFrame) -> DataFrame:

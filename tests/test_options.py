@@ -175,3 +175,25 @@ def test_visit_summary_readings(spark):
     other = visit_summary(events, users, pages, views_only=True, purchase_flag=True, closed_campaigns=True).collect()[0]
     assert [published[c] for c in cols] == [5, 1, 2, None, "Salmon"]
     assert [other[c] for c in cols] == [1, 1, 1, "BOGOF - Fishing For Compliments", "Salmon"]
+
+
+def test_months_of_different_years_kept_apart(spark):
+    from tallyho.plans.banking import active_customers
+    from tallyho.plans.clickstream import monthly_visits
+    from tallyho.plans.weekly import region_month_sales
+    txns = spark.createDataFrame(
+        [(c, D(y, 1, d), t, 10) for c, y in [(1, 2020), (2, 2021)] for d, t in [(2, "deposit"), (3, "deposit"), (4, "purchase")]],
+        "customer_id bigint, txn_date date, txn_type string, txn_amount int")
+    assert [tuple(r) for r in active_customers(txns).collect()] == [(1, "January", 2)]
+    assert sorted(tuple(r) for r in active_customers(txns, by_year=True).collect()) == [
+        (2020, 1, "January", 1), (2021, 1, "January", 1)]
+    T = dt.datetime
+    events = spark.createDataFrame([("v1", T(2020, 3, 1)), ("v2", T(2021, 3, 1)), ("v2", T(2021, 3, 2))],
+                                   "visit_id string, event_time timestamp_ntz")
+    assert [tuple(r) for r in monthly_visits(events).collect()] == [("March", 2)]
+    assert sorted(tuple(r) for r in monthly_visits(events, by_year=True).collect()) == [(2020, "March", 1), (2021, "March", 1)]
+    weekly = spark.createDataFrame([("ASIA", 2019, 5, 10), ("ASIA", 2020, 5, 20)],
+                                   "region string, calendar_year int, month_number int, sales int")
+    assert [tuple(r) for r in region_month_sales(weekly).collect()] == [("ASIA", 5, 30)]
+    assert sorted(tuple(r) for r in region_month_sales(weekly, by_year=True).collect()) == [
+        ("ASIA", 2019, 5, 10), ("ASIA", 2020, 5, 20)]
