@@ -120,7 +120,16 @@ def _per_page_type(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def category_activity(events: DataFrame, pages: DataFrame) -> DataFrame:
+def category_activity(events: DataFrame, pages: DataFrame, per_visit: bool = False) -> DataFrame:
+    """Page-view and cart-add events per product category, as published; ``per_visit=True``
+    counts the visits with at least one view (or add) in the category instead."""
+    if per_visit:
+        d = distinct_events(events, "page_id", "event_type").join(pages.select("page_id", "product_category"), "page_id")
+        flags = d.filter(F.col("product_category").isNotNull()).groupBy("visit_id", "product_category").agg(
+            F.max(_is(PAGE_VIEW)).alias("viewed"), F.max(_is(CART_ADD)).alias("added"))
+        return flags.groupBy("product_category").agg(
+            F.count_if(F.col("viewed")).cast("bigint").alias("views"),
+            F.count_if(F.col("added")).cast("bigint").alias("cart_adds"))
     per = _per_page_type(events).join(pages.select("page_id", "product_category"), "page_id")
     per = per.filter(F.col("product_category").isNotNull())
     return per.groupBy("product_category").agg(
@@ -128,8 +137,13 @@ def category_activity(events: DataFrame, pages: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(_is(CART_ADD), F.col("n"))), F.lit(0)).cast("bigint").alias("cart_adds"))
 
 
-def category_purchases(events: DataFrame, pages: DataFrame) -> DataFrame:
-    """Purchase events credited to the categorised page they were logged on."""
+def category_purchases(events: DataFrame, pages: DataFrame, via_cart_adds: bool = False) -> DataFrame:
+    """Purchase events credited to the categorised page they were logged on, as published (so
+    empty when purchases are logged on an uncategorised page); ``via_cart_adds=True`` counts
+    per category the single cart adds that ended in a purchase, as the funnel does."""
+    if via_cart_adds:
+        return category_funnel(events, pages).filter(F.col("product_category").isNotNull()).select(
+            "product_category", F.col("cart_add_purchase").alias("total_purchases"))
     per = _per_page_type(events).filter(_is(PURCHASE)).join(pages.select("page_id", "product_category"), "page_id")
     per = per.filter(F.col("product_category").isNotNull())
     return per.groupBy("product_category").agg(F.sum("n").cast("bigint").alias("total_purchases"))

@@ -197,3 +197,20 @@ def test_months_of_different_years_kept_apart(spark):
     assert [tuple(r) for r in region_month_sales(weekly).collect()] == [("ASIA", 5, 30)]
     assert sorted(tuple(r) for r in region_month_sales(weekly, by_year=True).collect()) == [
         ("ASIA", 2019, 5, 10), ("ASIA", 2020, 5, 20)]
+
+
+def test_category_activity_and_purchases_readings(spark):
+    from tallyho.plans.clickstream import category_activity, category_purchases
+    events = spark.createDataFrame([
+        ("v1", 2, 1, 1), ("v1", 2, 1, 2), ("v1", 2, 2, 3), ("v1", 13, 3, 4),
+        ("v2", 3, 1, 1), ("v2", 2, 1, 2), ("v2", 2, 1, 2),
+    ], "visit_id string, page_id int, event_type int, sequence_number int")
+    pages = spark.createDataFrame([(2, "Salmon", "Fish", 1), (3, "Crab", "Shellfish", 2), (13, "Confirmation", None, None)],
+                                  "page_id int, page_name string, product_category string, product_id int")
+    events_read = sorted(tuple(r) for r in category_activity(events, pages).collect())
+    visits_read = sorted(tuple(r) for r in category_activity(events, pages, per_visit=True).collect())
+    assert events_read == [("Fish", 3, 1), ("Shellfish", 1, 0)]
+    assert visits_read == [("Fish", 2, 1), ("Shellfish", 1, 0)]
+    assert category_purchases(events, pages).count() == 0
+    assert sorted(tuple(r) for r in category_purchases(events, pages, via_cart_adds=True).collect()) == [
+        ("Fish", 1), ("Shellfish", 0)]
