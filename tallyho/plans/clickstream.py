@@ -260,10 +260,41 @@ def summarize_visits(rows: DataFrame, views_only: bool = False, purchase_flag: b
                       "cart_products")
 
 
-def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame, **readings) -> DataFrame:
+def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame, views_only: bool = False,
+                  purchase_flag: bool = False, closed_campaigns: bool = False) -> DataFrame:
     """One row per visit and user: activity counts, campaign and carted products in order.
-    ``readings`` are the options of ``summarize_visits``."""
-    return summarize_visits(visit_events(events, users, pages), **readings)
+
+    The same result as ``summarize_visits(visit_events(...))``, planned for skew: events are
+    first reduced to one row per (visit, cookie), and only those rows meet the cookie-to-user
+    map. A crawler cookie holding a large share of the events then brings one row per visit
+    to that join instead of one per event. Carted products travel as (sequence number, name)
+    pairs and are ordered once per visit. The readings are those of ``summarize_visits``.
+    """
+    d = distinct_events(events, "cookie_id", "page_id", "event_type", "event_time")
+    d = d.filter(F.col("event_type").isin(*EVENT_NAMES)).join(
+        pages.select("page_id", "page_name", "product_id"), "page_id")
+    carted = F.when(_is(CART_ADD) & F.col("product_id").isNotNull(),
+                    F.struct(F.col("sequence_number").alias("seq"), F.col("page_name").alias("name")))
+    per_cookie = d.groupBy("visit_id", "cookie_id").agg(
+        F.min("event_time").alias("start"), F.count(F.lit(1)).alias("events"),
+        F.count_if(_is(PAGE_VIEW)).alias("views"), F.count_if(_is(CART_ADD)).alias("adds"),
+        F.count_if(_is(PURCHASE)).alias("purchases"), F.count_if(_is(IMPRESSION)).alias("impressions"),
+        F.count_if(_is(CLICK)).alias("clicks"), F.collect_list(carted).alias("cart"))
+    cookies = users.select("cookie_id", "user_id").dropDuplicates(["cookie_id"])
+    per_visit = per_cookie.join(cookies, "cookie_id").groupBy("user_id", "visit_id").agg(
+        F.min("start").alias("visit_start_time"),
+        F.sum("views" if views_only else "events").alias("page_views"),
+        F.sum("adds").alias("cart_adds"), F.sum("purchases").alias("purchases"),
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("click"),
+        F.flatten(F.collect_list("cart")).alias("cart"))
+    purchase = (F.col("purchases") > 0).cast("bigint") if purchase_flag else F.col("purchases")
+    names = F.transform(F.array_sort("cart"), lambda x: x["name"])
+    return per_visit.select(
+        "user_id", "visit_id", "visit_start_time", F.col("page_views").cast("bigint"),
+        F.col("cart_adds").cast("bigint"), purchase.cast("bigint").alias("purchase"),
+        F.col("impressions").cast("bigint"), F.col("click").cast("bigint"),
+        campaign_of(F.col("visit_start_time"), closed_campaigns).alias("campaign"),
+        F.when(F.size("cart") > 0, F.array_join(names, ", ")).alias("cart_products"))
 
 
 # ---------------------------------------------------------------- jobs over a table folder

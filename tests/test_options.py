@@ -214,3 +214,19 @@ def test_category_activity_and_purchases_readings(spark):
     assert category_purchases(events, pages).count() == 0
     assert sorted(tuple(r) for r in category_purchases(events, pages, via_cart_adds=True).collect()) == [
         ("Fish", 1), ("Shellfish", 0)]
+
+
+def test_visit_summary_plan_equals_direct_summary(spark, data_root):
+    import itertools
+    import os
+
+    from tallyho.plans.clickstream import summarize_visits, visit_events, visit_summary
+    from tallyho.sources import read_table
+    from tests.oracle import rows_of
+    root = os.path.join(data_root, "odd")
+    events, users, pages = (read_table(spark, root, n) for n in ("page_events", "users", "page_hierarchy"))
+    for views_only, purchase_flag in itertools.product([False, True], repeat=2):
+        kw = dict(views_only=views_only, purchase_flag=purchase_flag, closed_campaigns=views_only)
+        fast = sorted(rows_of(visit_summary(events, users, pages, **kw).collect()), key=repr)
+        direct = sorted(rows_of(summarize_visits(visit_events(events, users, pages), **kw).collect()), key=repr)
+        assert fast == direct
