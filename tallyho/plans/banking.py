@@ -233,7 +233,7 @@ def banking_balance_growth(spark, root):
     return balance_growth(_txns(spark, root))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _REGIONS = """r AS (SELECT * FROM (VALUES (1, 'Australia'), (2, 'America'), (3, 'Africa'), (4, 'Asia'), (5, 'Europe'))
   v(region_id, region_name))"""

@@ -380,7 +380,7 @@ def clickstream_visit_summary(spark, root):
     return _store(spark, summary, "clickstream_visit_summary")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _DEDUP = """e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY visit_id, sequence_number) AS rn
                               FROM page_events) WHERE rn = 1)"""

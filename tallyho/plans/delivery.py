@@ -467,7 +467,7 @@ def delivery_profit(spark, root):
     return profit(lines_of(spark, root), runs_of(spark, root))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _IDS = """CASE WHEN {c} IS NULL OR trim({c}) = '' OR lower(trim({c})) = 'null' THEN NULL
   WHEN list_bool_and(list_transform(string_split({c}, ','),

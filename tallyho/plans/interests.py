@@ -420,7 +420,7 @@ def interests_rolling_leader(spark, root):
     return rolling_leader(_index(spark, root), _map(spark, root))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _CLEAN = """d AS (SELECT DISTINCT * FROM interest_metrics),
 b AS (SELECT _month, _year, interest_id, composition, index_value, ranking, percentile_ranking,

@@ -339,7 +339,7 @@ def retail_monthly_report(spark, root, month: int = 1):
     return store_and_read(report, f"{shared_dir(spark)}/tables", f"retail_monthly_report/month={month:02d}")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _LINE_MONEY = """
 WITH m AS (SELECT *, CAST(qty AS BIGINT) * price * (100 - discount) AS net_cents,

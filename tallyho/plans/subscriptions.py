@@ -245,7 +245,7 @@ def subscriptions_downgrades(spark, root):
     return downgrades(_subs(spark, root))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _DISTINCT = "WITH s AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions)"
 _NAME = """CASE plan_id WHEN 0 THEN 'trial' WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly'

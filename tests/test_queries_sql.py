@@ -1,4 +1,4 @@
-"""Every library query that has reference SQL equals it on the small and the odd table sets.
+"""Every library query that has an SQL statement of its result equals that SQL on the small and the odd table sets.
 
 A query ``<domain>_<what>(spark, root)`` in ``tallyho.plans.<domain>`` is paired with the
 module constant ``<DOMAIN>_<WHAT>_SQL``. The odd set holds nulls, repeated rows and repeated
