@@ -229,6 +229,12 @@ def banking_closing_balance(spark, root):
     return closing_balance(_txns(spark, root))
 
 
+def banking_closing_balance_spine(spark, root):
+    """Closing balances of every month from a customer's first month with transactions to the
+    last month of the data, inactive months carrying the previous balance."""
+    return closing_balance(_txns(spark, root), carry_over=True)
+
+
 def banking_balance_growth(spark, root):
     return balance_growth(_txns(spark, root))
 
@@ -283,6 +289,21 @@ SELECT customer_id, year, month, strftime(make_date(year, month, 1), '%B') AS mo
          AS closing_balance
 FROM m"""
 
+BANKING_CLOSING_BALANCE_SPINE_SQL = """
+WITH m AS (SELECT customer_id, CAST(year(txn_date) AS INTEGER) AS year, CAST(month(txn_date) AS INTEGER) AS month,
+                  COALESCE(SUM(CASE WHEN txn_type = 'deposit' THEN txn_amount ELSE -txn_amount END), 0) AS net
+           FROM customer_transactions GROUP BY 1, 2, 3),
+b AS (SELECT customer_id, make_date(year, month, 1) AS ms,
+             SUM(net) OVER (PARTITION BY customer_id ORDER BY year, month ROWS UNBOUNDED PRECEDING) AS bal FROM m),
+f AS (SELECT customer_id, MIN(ms) AS fm FROM b GROUP BY 1),
+l AS (SELECT MAX(ms) AS lm FROM b),
+s AS (SELECT f.customer_id, CAST(g.ms AS DATE) AS ms FROM f, l, generate_series(f.fm, l.lm, INTERVAL 1 MONTH) AS g(ms)),
+j AS (SELECT s.customer_id, s.ms, b.bal FROM s LEFT JOIN b ON s.customer_id = b.customer_id AND s.ms = b.ms)
+SELECT customer_id, CAST(year(ms) AS INTEGER) AS year, CAST(month(ms) AS INTEGER) AS month, strftime(ms, '%B') AS month_name,
+       CAST(last_value(bal IGNORE NULLS) OVER (PARTITION BY customer_id ORDER BY ms ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS closing_balance
+FROM j"""
+
 BANKING_BALANCE_GROWTH_SQL = """
 WITH m AS (SELECT customer_id, year(txn_date) AS y, month(txn_date) AS mo,
                   COALESCE(SUM(CASE WHEN txn_type IN ('purchase', 'withdrawal') THEN -txn_amount ELSE txn_amount END), 0) AS net

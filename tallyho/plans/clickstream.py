@@ -297,6 +297,21 @@ def visit_summary(events: DataFrame, users: DataFrame, pages: DataFrame, views_o
         F.when(F.size("cart") > 0, F.array_join(names, ", ")).alias("cart_products"))
 
 
+def campaign_summary(summary: DataFrame) -> DataFrame:
+    """Per campaign (NULL for visits outside every campaign) from the visit summary: visits,
+    visits with a purchase and their share (2 dp), impressions, clicks, and the mean number of
+    cart adds per visit (2 dp)."""
+    agg = summary.groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("purchase") > 0).alias("purchasing_visits"),
+        F.sum("impressions").alias("impressions"), F.sum("click").alias("clicks"),
+        F.avg("cart_adds").alias("avg_cart_adds"))
+    return agg.select(
+        "campaign", F.col("visits").cast("bigint"), F.col("purchasing_visits").cast("bigint"),
+        round_half_up(pct(F.col("purchasing_visits"), F.col("visits")), 2).alias("purchase_rate"),
+        F.col("impressions").cast("bigint"), F.col("clicks").cast("bigint"),
+        round_half_up(F.col("avg_cart_adds"), 2).alias("avg_cart_adds"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _read(spark, root, name):
@@ -373,6 +388,12 @@ def clickstream_conversion_rates(spark, root):
     return conversion_rates(_funnel_of(spark, root))
 
 
+def clickstream_campaign_summary(spark, root):
+    summary = visit_summary(_read(spark, root, "page_events"), _read(spark, root, "users"),
+                            _read(spark, root, "page_hierarchy"))
+    return campaign_summary(summary)
+
+
 def clickstream_visit_summary(spark, root):
     """Builds the visit summary and stores it as the current visit table."""
     summary = visit_summary(_read(spark, root, "page_events"), _read(spark, root, "users"),
@@ -469,3 +490,10 @@ SELECT user_id, visit_id, visit_start_time, page_views, cart_adds, purchase, imp
        WHEN visit_start_time > TIMESTAMP '2020-02-01' AND visit_start_time < TIMESTAMP '2020-03-31' THEN 'Half Off - Treat Your Shellf(ish)'
   END AS campaign, cart_products
 FROM s"""
+
+CLICKSTREAM_CAMPAIGN_SUMMARY_SQL = "WITH vs AS (" + CLICKSTREAM_VISIT_SUMMARY_SQL + """)
+SELECT campaign, CAST(COUNT(*) AS BIGINT) AS visits, CAST(COUNT(*) FILTER (WHERE purchase > 0) AS BIGINT) AS purchasing_visits,
+       ROUND(CAST(100.0::DOUBLE * COUNT(*) FILTER (WHERE purchase > 0) / COUNT(*) AS DECIMAL(38,12)), 2)::DOUBLE AS purchase_rate,
+       CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(click) AS BIGINT) AS clicks,
+       ROUND(CAST(AVG(cart_adds) AS DECIMAL(38,12)), 2)::DOUBLE AS avg_cart_adds
+FROM vs GROUP BY campaign"""
