@@ -55,6 +55,26 @@ def churn_rate(subs: DataFrame) -> DataFrame:
                       .alias("churned_percentage"))
 
 
+def plan_tenure(subs: DataFrame) -> DataFrame:
+    """Per paid plan: spells on it, spells still open, and the mean days a spell lasts (2 dp).
+
+    A spell runs from its start to the customer's next plan start (by start date, then plan);
+    an open spell runs to the last start date in the data, a scalar computed once. Each
+    customer's window holds their distinct plan starts only.
+    """
+    d = distinct_starts(subs)
+    last_day = d.agg(F.max("start_date")).scalar()
+    w = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
+    spells = d.withColumn("next_start", F.lead("start_date").over(w)).filter(F.col("plan_id").isin(BASIC, PRO, ANNUAL))
+    days = F.datediff(F.coalesce(F.col("next_start"), last_day), F.col("start_date"))
+    per = spells.groupBy("plan_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("spells"),
+        F.count_if(F.col("next_start").isNull()).cast("bigint").alias("open_spells"),
+        F.avg(days).alias("avg_days"))
+    return per.select("plan_id", plan_name(F.col("plan_id")).alias("plan_name"), "spells", "open_spells",
+                      round_half_up(F.col("avg_days"), 2).alias("avg_days"))
+
+
 def customer_count(subs: DataFrame) -> DataFrame:
     """Number of distinct customers with any plan start."""
     return subs.agg(F.count_distinct("customer_id").cast("bigint").alias("total_customers"))
@@ -197,6 +217,10 @@ def _subs(spark, root):
     return read_table(spark, root, "subscriptions")
 
 
+def subscriptions_plan_tenure(spark, root):
+    return plan_tenure(_subs(spark, root))
+
+
 def subscriptions_customer_count(spark, root):
     return customer_count(_subs(spark, root))
 
@@ -260,6 +284,15 @@ SELECT CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS total_customers,
              AS DECIMAL(38,12)), 1)::DOUBLE AS churned_percentage
 FROM subscriptions"""
 
+SUBSCRIPTIONS_PLAN_TENURE_SQL = _DISTINCT + """,
+n AS (SELECT *, LEAD(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS next_start FROM s),
+l AS (SELECT MAX(start_date) AS last_day FROM s)
+SELECT plan_id, """ + _NAME + """ AS plan_name, CAST(COUNT(*) AS BIGINT) AS spells,
+       CAST(COUNT(*) FILTER (WHERE next_start IS NULL) AS BIGINT) AS open_spells,
+       ROUND(CAST(AVG(datediff('day', start_date, COALESCE(next_start, l.last_day))) AS DECIMAL(38,12)), 2)::DOUBLE
+         AS avg_days
+FROM n, l WHERE plan_id IN (1, 2, 3) GROUP BY plan_id"""
+
 SUBSCRIPTIONS_CUSTOMER_COUNT_SQL = """
 SELECT CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS total_customers FROM subscriptions"""
 
