@@ -142,6 +142,30 @@ def impact(weekly: DataFrame, pivot: date = date(2020, 6, 15), weeks: int = 4, h
                       round_half_up(pct(diff, F.col("before_change_total_sales")), 2).alias("change_percentage"))
 
 
+IMPACT_DIMENSIONS = ("region", "platform", "age_band", "demographic")
+
+
+def impact_by_dimension(weekly: DataFrame, pivot: date = date(2020, 6, 15), weeks: int = 12,
+                        dimensions: tuple = IMPACT_DIMENSIONS) -> DataFrame:
+    """Before/after sales of ``impact`` for every value of every dimension, to find the areas
+    hit hardest by the change: one row per (dimension, value) with the two totals, the
+    difference and the percentage change (2 dp).
+
+    Each row of the window is tagged once per dimension (a fixed, small fan-out) and all
+    dimensions are summed in one grouped aggregate, so the weekly rows are read once.
+    """
+    lo, hi = pivot - timedelta(weeks=weeks), pivot + timedelta(weeks=weeks)
+    rows = weekly.filter((F.col("calendar_year") == pivot.year) & F.col("week_date").between(F.lit(lo), F.lit(hi)))
+    tags = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
+    tagged = rows.select(F.explode(tags).alias("t"), "week_date", "sales").select("t.*", "week_date", "sales")
+    agg = tagged.groupBy("dimension", "value").agg(
+        F.sum(F.when(F.col("week_date") < F.lit(pivot), F.col("sales"))).cast("bigint").alias("before_sales"),
+        F.sum(F.when(F.col("week_date") >= F.lit(pivot), F.col("sales"))).cast("bigint").alias("after_sales"))
+    diff = F.col("after_sales") - F.col("before_sales")
+    return agg.select("dimension", "value", "before_sales", "after_sales", diff.alias("sales_diff"),
+                      round_half_up(pct(diff, F.col("before_sales")), 2).alias("change_percentage"))
+
+
 def impact_by_year(weekly: DataFrame, pivot: date = date(2020, 6, 15), first_week: int = 21,
                    last_week: int = 28) -> DataFrame:
     """Per year, sales in weeks [first_week, wn) against [wn, last_week], where wn is the week
