@@ -24,7 +24,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.functions import first_digits, id_array, pct, unit_number
+from tallyho.functions import first_digits, id_array, pct, round_half_up, unit_number
 from tallyho.operators.topk import top_k
 
 # Pizza names and base prices by pizza id.
@@ -225,6 +225,27 @@ def success_rate(runs: DataFrame) -> DataFrame:
         pct(F.count_if(F.col("cancellation").isNull()), F.count(F.lit(1))).alias("successful_delivery_percentage"))
 
 
+def runner_scorecard(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per courier in one aggregate: orders assigned and delivered, the delivered share (2 dp),
+    pizzas delivered, and the unweighted mean distance (km) and speed (km/h) of delivered runs
+    (2 dp). Pizzas are counted per order by a partial aggregate and joined to the runs, which
+    hold one row per order."""
+    pizzas = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("pizzas"))
+    delivered = F.col("cancellation").isNull()
+    agg = runs.join(pizzas, "order_id", "left").groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("assigned"), F.count_if(delivered).alias("delivered"),
+        F.coalesce(F.sum(F.when(delivered, F.col("pizzas"))), F.lit(0)).alias("pizzas"),
+        F.avg(F.when(delivered, F.col("distance").cast("double"))).alias("distance"),
+        F.avg(F.when(delivered, _speed())).alias("speed"))
+    return agg.select(
+        "runner_id", F.col("assigned").cast("bigint").alias("orders_assigned"),
+        F.col("delivered").cast("bigint").alias("orders_delivered"),
+        round_half_up(pct(F.col("delivered"), F.col("assigned")), 2).alias("success_percentage"),
+        F.col("pizzas").cast("bigint").alias("pizzas_delivered"),
+        round_half_up(F.col("distance"), 2).alias("avg_distance_km"),
+        round_half_up(F.col("speed"), 2).alias("avg_speed_kmh"))
+
+
 def _delivered_per_type(lines: DataFrame, runs: DataFrame) -> DataFrame:
     per = _per_order_type(lines)
     return per.join(delivered_orders(runs), "order_id", "left_semi")
@@ -455,6 +476,10 @@ def delivery_success_rate(spark, root):
     return success_rate(runs_of(spark, root))
 
 
+def delivery_runner_scorecard(spark, root):
+    return runner_scorecard(lines_of(spark, root), runs_of(spark, root))
+
+
 def delivery_revenue(spark, root):
     return revenue(lines_of(spark, root), runs_of(spark, root))
 
@@ -554,6 +579,20 @@ DELIVERY_SUCCESS_RATE_SQL = "WITH " + RUNS_CTE + """
 SELECT runner_id, 100.0::DOUBLE * COUNT(*) FILTER (WHERE cancellation IS NULL) / COUNT(*) AS successful_delivery_percentage
 FROM runs GROUP BY 1"""
 
+DELIVERY_RUNNER_SCORECARD_SQL = "WITH " + LINES_CTE + ", " + RUNS_CTE + """,
+p AS (SELECT order_id, COUNT(*) AS pizzas FROM lines GROUP BY 1),
+j AS (SELECT r.*, p.pizzas FROM runs r LEFT JOIN p USING (order_id))
+SELECT runner_id, CAST(COUNT(*) AS BIGINT) AS orders_assigned,
+  CAST(COUNT(*) FILTER (WHERE cancellation IS NULL) AS BIGINT) AS orders_delivered,
+  ROUND(CAST(100.0::DOUBLE * COUNT(*) FILTER (WHERE cancellation IS NULL) / COUNT(*) AS DECIMAL(38,12)), 2)::DOUBLE
+    AS success_percentage,
+  CAST(COALESCE(SUM(pizzas) FILTER (WHERE cancellation IS NULL), 0) AS BIGINT) AS pizzas_delivered,
+  ROUND(CAST(AVG(distance::DOUBLE) FILTER (WHERE cancellation IS NULL) AS DECIMAL(38,12)), 2)::DOUBLE AS avg_distance_km,
+  ROUND(CAST(AVG(CASE WHEN distance IS NOT NULL AND duration_minutes > 0
+                      THEN distance::DOUBLE / (duration_minutes::DOUBLE / 60.0) END) FILTER (WHERE cancellation IS NULL)
+             AS DECIMAL(38,12)), 2)::DOUBLE AS avg_speed_kmh
+FROM j GROUP BY 1"""
+
 DELIVERY_REVENUE_SQL = _BOTH + f"""
 SELECT CAST(COALESCE(SUM({_PRICE}), 0) AS BIGINT) AS total_revenue FROM dl"""
 
