@@ -117,6 +117,19 @@ def discount_and_members(lines: DataFrame) -> DataFrame:
         (F.col("avg_n") / 100.0).alias("avg_revenue_non_member"))
 
 
+def member_baskets(lines: DataFrame) -> DataFrame:
+    """Per membership value (NULL when unknown): transactions, their mean net revenue and mean
+    number of lines (2 dp). Lines are summed per (transaction, membership) by a partial
+    aggregate first, so the second aggregate sees one row per basket."""
+    per_txn = with_money(lines).groupBy("member", "txn_id").agg(
+        F.sum("net_cents").alias("net_cents"), F.count(F.lit(1)).alias("n"))
+    agg = per_txn.groupBy("member").agg(
+        F.count(F.lit(1)).alias("transactions"), F.avg("net_cents").alias("avg_cents"), F.avg("n").alias("avg_lines"))
+    return agg.select("member", F.col("transactions").cast("bigint"),
+                      round_half_up(F.col("avg_cents") / 100.0, 2).alias("avg_basket_revenue"),
+                      round_half_up(F.col("avg_lines"), 2).alias("avg_basket_lines"))
+
+
 def top_products(lines: DataFrame, details: DataFrame, k: int = 3) -> DataFrame:
     """The k catalogued products with the highest net revenue."""
     per_name = (_catalogued(_per_product(lines), details, "product_name")
@@ -291,6 +304,10 @@ def retail_discount_and_members(spark, root):
     return discount_and_members(_inputs(spark, root)[0])
 
 
+def retail_member_baskets(spark, root):
+    return member_baskets(_inputs(spark, root)[0])
+
+
 def retail_top_products(spark, root):
     return top_products(*_inputs(spark, root))
 
@@ -430,3 +447,11 @@ SELECT d.category_name, d.segment_name, m.prod_id, d.product_name, CAST(SUM(qty)
 FROM m JOIN product_details d ON m.prod_id = d.product_id CROSS JOIN t
 WHERE month(m.start_txn_time) = 1
 GROUP BY d.category_name, d.segment_name, m.prod_id, d.product_name"""
+
+RETAIL_MEMBER_BASKETS_SQL = """
+WITH t AS (SELECT member, txn_id, SUM(CAST(qty AS BIGINT) * price * (100 - discount)) AS net_cents, COUNT(*) AS n
+           FROM basket_lines GROUP BY 1, 2)
+SELECT member, CAST(COUNT(*) AS BIGINT) AS transactions,
+       ROUND(CAST(AVG(net_cents) / 100.0 AS DECIMAL(38,12)), 2)::DOUBLE AS avg_basket_revenue,
+       ROUND(CAST(AVG(n) AS DECIMAL(38,12)), 2)::DOUBLE AS avg_basket_lines
+FROM t GROUP BY 1"""
