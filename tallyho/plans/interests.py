@@ -188,6 +188,23 @@ def bottom_composition(filt: DataFrame, imap: DataFrame, k: int = 10,
                  descending=False)
 
 
+def biggest_movers(filt: DataFrame, imap: DataFrame, k: int = 5) -> DataFrame:
+    """The k interests whose monthly composition rose most from their first month to their
+    last (ties to the smaller interest id, then name). A month's composition is its highest
+    value; first and last months come from ``min_by``/``max_by`` aggregates per interest, so
+    no window orders an interest's months."""
+    per_month = _month_composition(filt, imap)
+    ends = per_month.groupBy("interest_id", "interest_name").agg(
+        F.min_by(F.struct("month_year", "max_composition"), F.col("month_year")).alias("first"),
+        F.max_by(F.struct("month_year", "max_composition"), F.col("month_year")).alias("last"))
+    movers = ends.select(
+        "interest_id", "interest_name", F.col("first.month_year").alias("first_month"),
+        F.col("first.max_composition").alias("first_composition"), F.col("last.month_year").alias("last_month"),
+        F.col("last.max_composition").alias("last_composition"),
+        (F.col("last.max_composition") - F.col("first.max_composition")).alias("composition_change"))
+    return top_k(movers, "composition_change", k, ["interest_id", "interest_name"])
+
+
 def best_avg_rank(filt: DataFrame, imap: DataFrame, k: int = 5) -> DataFrame:
     per = with_map(filt, imap, "interest_name").groupBy("interest_id", "interest_name").agg(
         F.avg("ranking").alias("avg_rank"))
@@ -375,6 +392,10 @@ def _filtered(spark, root):
     return filtered(_clean(spark, root))
 
 
+def interests_biggest_movers(spark, root):
+    return biggest_movers(_filtered(spark, root), _map(spark, root))
+
+
 def interests_top_composition(spark, root):
     return top_composition(_filtered(spark, root), _map(spark, root))
 
@@ -504,6 +525,14 @@ _MONTH_COMP = """, mc AS (SELECT month_year, interest_id, interest_name, MAX(com
 INTERESTS_TOP_COMPOSITION_SQL = "WITH " + _SPARSE + _MONTH_COMP + """
 SELECT * FROM mc ORDER BY max_composition DESC NULLS LAST, month_year, interest_id, interest_name LIMIT 10"""
 
+INTERESTS_BIGGEST_MOVERS_SQL = "WITH " + _SPARSE + _MONTH_COMP + """,
+e AS (SELECT interest_id, interest_name, MIN(month_year) AS first_month, MAX(month_year) AS last_month FROM mc GROUP BY 1, 2),
+m AS (SELECT e.interest_id, e.interest_name, e.first_month, f.max_composition AS first_composition,
+             e.last_month, l.max_composition AS last_composition, l.max_composition - f.max_composition AS composition_change
+      FROM e JOIN mc f ON f.interest_id = e.interest_id AND f.interest_name = e.interest_name AND f.month_year = e.first_month
+             JOIN mc l ON l.interest_id = e.interest_id AND l.interest_name = e.interest_name AND l.month_year = e.last_month)
+SELECT * FROM m ORDER BY composition_change DESC NULLS LAST, interest_id, interest_name LIMIT 5"""
+
 INTERESTS_BOTTOM_COMPOSITION_SQL = "WITH " + _SPARSE + _MONTH_COMP + """
 SELECT * FROM mc ORDER BY max_composition ASC NULLS LAST, month_year, interest_id, interest_name LIMIT 10"""
 
