@@ -64,6 +64,29 @@ def merge_node_runs(nodes: DataFrame) -> DataFrame:
         F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")).drop("run")
 
 
+def node_load(nodes: DataFrame) -> DataFrame:
+    """Customers allocated to each node at every month end of the observed history, up to the
+    month of the latest spell start.
+
+    Each spell expands into the month ends it covers (at most one per month of the history,
+    so bounded by the calendar, not the data) and the allocations are counted by an
+    equi-grouped aggregate; no range join pairs spells with months.
+    """
+    spells = nodes.dropDuplicates()
+    spells = spells.withColumn("__last", spells.agg(F.last_day(F.max("start_date"))).scalar())
+    last = F.col("__last")
+    first_month = F.trunc("start_date", "month")
+    last_month = F.trunc(F.least(F.col("end_date"), last), "month")
+    month_ends = F.transform(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")), lambda m: F.last_day(m))
+    covered = (spells.filter(first_month <= last_month)
+               .select("customer_id", "region_id", "node_id", "start_date", "end_date",
+                       F.explode(month_ends).alias("month_end"))
+               .filter(F.col("month_end").between(F.col("start_date"), F.col("end_date")) & (F.col("month_end") <= last)))
+    per = covered.groupBy("month_end", "region_id", "node_id").agg(
+        F.count_distinct("customer_id").cast("bigint").alias("customers"))
+    return _named(per).select("month_end", "region_id", "region_name", "node_id", "customers")
+
+
 def _closed_lengths(nodes: DataFrame, merge_same_node: bool = False) -> DataFrame:
     spells = merge_node_runs(nodes) if merge_same_node else nodes.dropDuplicates()
     closed = spells.filter(F.col("end_date") != F.lit(OPEN_END))
@@ -193,6 +216,10 @@ def _txns(spark, root):
     return read_table(spark, root, "customer_transactions")
 
 
+def banking_node_load(spark, root):
+    return node_load(_nodes(spark, root))
+
+
 def banking_node_count(spark, root):
     return node_count(_nodes(spark, root))
 
@@ -248,6 +275,16 @@ l AS (SELECT *, abs(end_date - start_date) AS length FROM c WHERE end_date <> DA
 
 BANKING_NODE_COUNT_SQL = "SELECT CAST(COUNT(DISTINCT node_id) AS BIGINT) AS unique_nodes FROM customer_nodes"
 
+BANKING_NODE_LOAD_SQL = f"""WITH {_REGIONS}, c AS (SELECT DISTINCT * FROM customer_nodes),
+b AS (SELECT last_day(MAX(start_date)) AS lm FROM c),
+x AS (SELECT c.customer_id, c.region_id, c.node_id, c.start_date, c.end_date, last_day(CAST(g.ms AS DATE)) AS month_end
+      FROM c, b, generate_series(date_trunc('month', c.start_date), date_trunc('month', LEAST(c.end_date, b.lm)),
+                                 INTERVAL 1 MONTH) AS g(ms))
+SELECT x.month_end, x.region_id, r.region_name, x.node_id, CAST(COUNT(DISTINCT x.customer_id) AS BIGINT) AS customers
+FROM x JOIN r USING (region_id), b
+WHERE x.month_end BETWEEN x.start_date AND x.end_date AND x.month_end <= b.lm
+GROUP BY 1, 2, 3, 4"""
+
 BANKING_NODES_BY_REGION_SQL = f"""WITH {_REGIONS}, c AS (SELECT DISTINCT * FROM customer_nodes)
 SELECT r.region_name, CAST(COUNT(*) AS BIGINT) AS nodes FROM c JOIN r USING (region_id) GROUP BY 1"""
 
