@@ -375,7 +375,7 @@ def order_summary(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> Data
     per_order = _lines_per_order(lines)
     j = per_order.join(runs, "order_id", "left").filter(F.col("cancellation").isNull())
     j = j.join(ratings, "order_id", "left")
-    speed = F.round(_speed().cast("decimal(38,12)"), 2).cast("double")
+    speed = round_half_up(_speed(), 2)
     return j.select("customer_id", "order_id", "runner_id", F.col("rating").cast("int"), "order_time", "pickup_time",
                     _minutes_between(F.col("order_time"), F.col("pickup_time")).alias("time_order_pickup"),
                     F.col("duration_minutes").alias("duration"), speed.alias("avg_speed_kmh"),
