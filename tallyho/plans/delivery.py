@@ -65,15 +65,33 @@ def clean_runs(runs: DataFrame) -> DataFrame:
     return typed_runs(runs.dropDuplicates())
 
 
+# Raw run measure -> (its typed column name, how it is read from the text).
+def _run_measures() -> dict:
+    pickup = _missing_word(F.col("pickup_time"))
+    return {
+        "pickup_time": ("pickup_time",
+                        F.try_to_timestamp(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")),
+        "distance": ("distance", unit_number(F.col("distance"), "km")),
+        "duration": ("duration_minutes", first_digits(F.col("duration"))),
+    }
+
+
 def typed_runs(runs: DataFrame) -> DataFrame:
     """The row-by-row part of ``clean_runs`` (no de-duplication), usable on a stream."""
-    pickup = _missing_word(F.col("pickup_time"))
-    return runs.select(
-        "order_id", "runner_id",
-        F.try_to_timestamp(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("pickup_time"),
-        unit_number(F.col("distance"), "km").alias("distance"),
-        first_digits(F.col("duration")).alias("duration_minutes"),
-        _missing_word(F.col("cancellation")).alias("cancellation"))
+    typed = [expr.alias(name) for name, expr in _run_measures().values()]
+    return runs.select("order_id", "runner_id", *typed, _missing_word(F.col("cancellation")).alias("cancellation"))
+
+
+def runs_audit(runs: DataFrame) -> DataFrame:
+    """Data-quality counts over the distinct raw courier runs: for each measure (pickup time,
+    distance, duration) the values spelled as missing (NULL, '' or 'null') and the values
+    present but unreadable, which cleaning turns into NULL. One aggregate, one pass."""
+    counts = [F.count(F.lit(1)).cast("bigint").alias("runs")]
+    for raw, (name, expr) in _run_measures().items():
+        missing = _missing_word(F.col(raw)).isNull()
+        counts.append(F.count_if(missing).cast("bigint").alias(f"{name}_missing"))
+        counts.append(F.count_if(~missing & expr.isNull()).cast("bigint").alias(f"{name}_unreadable"))
+    return runs.dropDuplicates().agg(*counts)
 
 
 def delivered_orders(runs: DataFrame) -> DataFrame:
@@ -472,6 +490,10 @@ def delivery_runner_speed(spark, root):
     return runner_speed(runs_of(spark, root))
 
 
+def delivery_runs_audit(spark, root):
+    return runs_audit(raw_runs(spark, root))
+
+
 def delivery_success_rate(spark, root):
     return success_rate(runs_of(spark, root))
 
@@ -502,18 +524,35 @@ _IDS = """CASE WHEN {c} IS NULL OR trim({c}) = '' OR lower(trim({c})) = 'null' T
 LINES_CTE = f"""lines AS (SELECT order_id, customer_id, pizza_id, order_time,
   {_IDS.format(c='exclusions')} AS exclusions, {_IDS.format(c='extras')} AS extras FROM customer_orders)"""
 
-RUNS_CTE = r"""r0 AS (SELECT DISTINCT * FROM runner_orders),
-runs AS (SELECT order_id, runner_id,
-  CASE WHEN pickup_time IS NULL OR pickup_time IN ('', 'null') THEN NULL
-       ELSE TRY_STRPTIME(pickup_time, '%Y-%m-%d %H:%M:%S') END AS pickup_time,
-  CASE WHEN regexp_full_match(regexp_replace(regexp_replace(distance, '\s+', '', 'g'), '(?i)km$', ''),
+_PICKUP_SQL = r"""CASE WHEN pickup_time IS NULL OR pickup_time IN ('', 'null') THEN NULL
+       ELSE TRY_STRPTIME(pickup_time, '%Y-%m-%d %H:%M:%S') END"""
+_DISTANCE_SQL = r"""CASE WHEN regexp_full_match(regexp_replace(regexp_replace(distance, '\s+', '', 'g'), '(?i)km$', ''),
                               '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
-       THEN TRY_CAST(regexp_replace(regexp_replace(distance, '\s+', '', 'g'), '(?i)km$', '') AS DECIMAL(18,4)) END
+       THEN TRY_CAST(regexp_replace(regexp_replace(distance, '\s+', '', 'g'), '(?i)km$', '') AS DECIMAL(18,4)) END"""
+_DURATION_SQL = r"""TRY_CAST(regexp_extract(duration, '([0-9]+)', 1) AS INTEGER)"""
+
+RUNS_CTE = f"""r0 AS (SELECT DISTINCT * FROM runner_orders),
+runs AS (SELECT order_id, runner_id,
+  {_PICKUP_SQL} AS pickup_time,
+  {_DISTANCE_SQL}
     AS distance,
-  TRY_CAST(regexp_extract(duration, '([0-9]+)', 1) AS INTEGER) AS duration_minutes,
+  {_DURATION_SQL} AS duration_minutes,
   CASE WHEN cancellation IS NULL OR cancellation IN ('', 'null') THEN NULL ELSE cancellation END AS cancellation
   FROM r0)"""
 
+_MISSING_SQL = "({c} IS NULL OR {c} IN ('', 'null'))"
+DELIVERY_RUNS_AUDIT_SQL = f"""WITH r0 AS (SELECT DISTINCT * FROM runner_orders),
+t AS (SELECT pickup_time AS rp, distance AS rd, duration AS ru, {_PICKUP_SQL} AS p, {_DISTANCE_SQL} AS d,
+             {_DURATION_SQL} AS u FROM r0)
+SELECT CAST(COUNT(*) AS BIGINT) AS runs,
+  CAST(COUNT(*) FILTER (WHERE {_MISSING_SQL.format(c='rp')}) AS BIGINT) AS pickup_time_missing,
+  CAST(COUNT(*) FILTER (WHERE NOT {_MISSING_SQL.format(c='rp')} AND p IS NULL) AS BIGINT) AS pickup_time_unreadable,
+  CAST(COUNT(*) FILTER (WHERE {_MISSING_SQL.format(c='rd')}) AS BIGINT) AS distance_missing,
+  CAST(COUNT(*) FILTER (WHERE NOT {_MISSING_SQL.format(c='rd')} AND d IS NULL) AS BIGINT) AS distance_unreadable,
+  CAST(COUNT(*) FILTER (WHERE {_MISSING_SQL.format(c='ru')}) AS BIGINT) AS duration_minutes_missing,
+  CAST(COUNT(*) FILTER (WHERE NOT {_MISSING_SQL.format(c='ru')} AND u IS NULL) AS BIGINT) AS duration_minutes_unreadable
+FROM t"""
+
 _BOTH = "WITH " + LINES_CTE + ", " + RUNS_CTE + """,
 dl AS (SELECT l.* FROM lines l WHERE l.order_id IN (SELECT order_id FROM runs WHERE cancellation IS NULL))"""
 

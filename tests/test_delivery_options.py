@@ -56,3 +56,21 @@ def test_ingredient_usage_with_changes(spark):
     assert got(delivered_runs=runs) == brute(True, False)
     assert got(delivered_runs=runs, apply_changes=True) == brute(True, True)
     assert got(apply_changes=True) == brute(False, True)
+
+
+def test_runs_audit_counts_missing_and_unreadable(spark):
+    from tallyho.plans.delivery import runs_audit
+    # made-up raw run records, some with text the cleaning cannot read
+    runs = spark.createDataFrame([
+        (1, 1, "2020-01-01 12:30:00", "20km", "32 minutes", ""),
+        (2, 1, "null", "null", "null", None),
+        (3, 2, "2020-13-45 99:00:00", "twelve km", "soon", "null"),
+        (4, 2, "", " ", "", "Customer Cancellation"),
+        (5, 3, None, "13.4 km", "15 minute", None),
+        (5, 3, None, "13.4 km", "15 minute", None),  # an exact repeat
+    ], "order_id bigint, runner_id int, pickup_time string, distance string, duration string, cancellation string")
+    got = runs_audit(runs).collect()[0].asDict()
+    assert got == {"runs": 5,
+                   "pickup_time_missing": 3, "pickup_time_unreadable": 1,
+                   "distance_missing": 1, "distance_unreadable": 2,
+                   "duration_minutes_missing": 2, "duration_minutes_unreadable": 1}
