@@ -49,3 +49,38 @@ def test_run_ids_sort_in_time_order():
         ids.append(new_run_id())
         time.sleep(0.002)
     assert ids == sorted(ids) and len(set(ids)) == 20
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.dir = master, None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    """A stand-in for a cluster session: only what shared_dir reads."""
+
+    def __init__(self, master, values):
+        self.sparkContext, self.conf = _Context(master), _Conf(values)
+
+
+def test_shared_dir_never_falls_back_to_a_local_folder_on_a_cluster():
+    from tallyho.session import shared_dir
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session("yarn", {}))
+    session = _Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt/"})
+    assert shared_dir(session) == "hdfs:///shared/ckpt"
+    assert session.sparkContext.dir == "hdfs:///shared/ckpt/"
