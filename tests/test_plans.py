@@ -32,3 +32,9 @@ def test_filters_reach_the_scan(spark, data_root):
     from tallyho.plans.subscriptions import subscriptions_starts_after
     plan = _physical(subscriptions_starts_after(spark, os.path.join(data_root, "sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(start_date", plan)
+
+
+def test_rank_filter_becomes_a_window_group_limit(spark):
+    from tallyho.operators.topk import rank_top
+    df = spark.range(1000).selectExpr("id % 7 AS p", "id AS v")
+    assert "WindowGroupLimit" in _physical(rank_top(df, ["p"], "v", 3))
