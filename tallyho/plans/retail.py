@@ -273,10 +273,38 @@ def flatten_hierarchy(hierarchy: DataFrame, prices: DataFrame) -> DataFrame:
         "product_id", "price",
         F.concat_ws("", F.col("style_name"), F.lit(" "), F.col("segment_name"), F.lit(" - "),
                     F.col("category_name")).alias("product_name"),
-        F.col("category_id").cast("int"), F.col("segment_id").cast("int"), F.col("style_id").cast("int"),
+        F.col("category_id").cast("int"), F.col("segment_id").cast("int"), F.col("style_id").cast("bigint"),
         "category_name", "segment_name", "style_name")
 
 
+def judged_lines(lines: DataFrame, details: DataFrame) -> DataFrame:
+    """Every checkout line with its ``reasons`` to be rejected, joined by ', '; empty for a sound line."""
+    known = details.select(F.col("product_id").alias("prod_id"), F.lit(True).alias("known")).dropDuplicates()
+    fault = lambda test, reason: F.when(F.coalesce(test, F.lit(True)), F.lit(reason))
+    reasons = F.concat_ws(", ", fault(F.col("known").isNull(), "unknown product"), fault(F.col("qty") < 1, "no quantity"),
+                          fault(~F.col("discount").between(0, 100), "bad discount"), fault(F.col("member").isNull(), "no membership"))
+    return lines.join(known, "prod_id", "left").select(*lines.columns, reasons.alias("reasons"))
+
+
+def product_affinity(lines: DataFrame, details: DataFrame) -> DataFrame:
+    """For every two catalogued products held by one transaction: how often, the confidence either way, and the lift.
+
+    Lines are reduced to distinct products per transaction first, so a basket's pairs are bounded by the catalogue.
+    """
+    n = lines.agg(F.count_distinct("txn_id")).scalar()
+    held = catalogued_lines(lines.filter(F.col("qty") >= 1), details).select("txn_id", "prod_id").distinct()
+    single = held.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n")).join(details.select(F.col("product_id").alias("prod_id"), "product_name"), "prod_id")
+    side = lambda i: single.select(F.col("prod_id").alias(f"product_{i}"), F.col("n").alias(f"n{i}"), F.col("product_name").alias(f"name_{i}"))
+    baskets = held.groupBy("txn_id").agg(F.array_sort(F.collect_list("prod_id")).alias("items"))
+    first = baskets.select("items", F.posexplode("items").alias("i", "product_1"))
+    pairs = first.select("product_1", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("product_2"))
+    counts = pairs.groupBy("product_1", "product_2").agg(F.count(F.lit(1)).alias("together"))
+    lift = F.col("together").cast("double") * n / (F.col("n1").cast("double") * F.col("n2"))
+    return counts.join(side(1), "product_1").join(side(2), "product_2").select(
+        "product_1", "product_2", "name_1", "name_2", F.col("together").cast("bigint"), pct(F.col("together"), n).alias("support"),
+        pct(F.col("together"), F.col("n1")).alias("confidence_1_2"), pct(F.col("together"), F.col("n2")).alias("confidence_2_1"), lift.alias("lift"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _inputs(spark, root):
@@ -356,6 +384,19 @@ def retail_monthly_report(spark, root, month: int = 1):
     return store_and_read(report, f"{shared_dir(spark)}/tables", f"retail_monthly_report/month={month:02d}")
 
 
+def retail_screen_lines(spark, root):
+    """Stores the sound checkout lines and the faulty ones, each as a current table, and returns the faulty ones."""
+    from tallyho.session import shared_dir
+    from tallyho.sources import store_and_read
+    judged, base = judged_lines(*_inputs(spark, root)), f"{shared_dir(spark)}/tables"
+    store_and_read(judged.filter("reasons = ''").drop("reasons"), base, "retail_accepted_lines")
+    return store_and_read(judged.filter("reasons <> ''"), base, "retail_rejected_lines")
+
+
+def retail_product_affinity(spark, root):
+    return product_affinity(*_inputs(spark, root))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _LINE_MONEY = """
@@ -455,3 +496,14 @@ SELECT member, CAST(COUNT(*) AS BIGINT) AS transactions,
        ROUND(CAST(AVG(net_cents) / 100.0 AS DECIMAL(38,12)), 2)::DOUBLE AS avg_basket_revenue,
        ROUND(CAST(AVG(n) AS DECIMAL(38,12)), 2)::DOUBLE AS avg_basket_lines
 FROM t GROUP BY 1"""
+
+RETAIL_SCREEN_LINES_SQL = """SELECT * FROM (SELECT *, concat_ws(', ', CASE WHEN prod_id NOT IN (SELECT product_id FROM product_details) THEN 'unknown product' END,
+  CASE WHEN qty < 1 THEN 'no quantity' END, CASE WHEN discount IS NULL OR discount < 0 OR discount > 100 THEN 'bad discount' END,
+  CASE WHEN member IS NULL THEN 'no membership' END) AS reasons FROM basket_lines) WHERE reasons <> ''"""
+RETAIL_PRODUCT_AFFINITY_SQL = """WITH h AS (SELECT DISTINCT txn_id, prod_id, product_name FROM basket_lines JOIN product_details ON prod_id = product_id WHERE qty >= 1),
+s AS (SELECT prod_id, COUNT(*)::DOUBLE AS n FROM h GROUP BY 1), t AS (SELECT COUNT(DISTINCT txn_id)::DOUBLE AS n FROM basket_lines),
+p AS (SELECT a.prod_id AS product_1, b.prod_id AS product_2, a.product_name AS name_1, b.product_name AS name_2, CAST(COUNT(*) AS BIGINT) AS together
+      FROM h a JOIN h b ON a.txn_id = b.txn_id AND a.prod_id < b.prod_id GROUP BY 1, 2, 3, 4)
+SELECT product_1, product_2, name_1, name_2, together, 100.0::DOUBLE * together / t.n AS support, 100.0::DOUBLE * together / x.n AS confidence_1_2,
+       100.0::DOUBLE * together / y.n AS confidence_2_1, together * t.n / (x.n * y.n) AS lift
+FROM p JOIN s x ON product_1 = x.prod_id JOIN s y ON product_2 = y.prod_id CROSS JOIN t"""

@@ -43,6 +43,8 @@ SCHEMAS = {
                                ("extras", _S), ("order_time", _TS)),
     "runner_orders": _struct(("order_id", _L), ("runner_id", _I), ("pickup_time", _S), ("distance", _S),
                              ("duration", _S), ("cancellation", _S)),
+    "order_ratings": _struct(("order_id", _L), ("rating", _I)),
+    "pizza_recipes": _struct(("pizza_id", _L), ("toppings", _S)),
     # audience interests
     "interest_metrics": _struct(("_month", _S), ("_year", _S), ("month_year", _S), ("interest_id", _S),
                                 ("composition", _D), ("index_value", _D), ("ranking", _I),
