@@ -4,7 +4,7 @@ Monthly net flows are a streaming aggregation per (customer, year, month) in upd
 Spark's state store holds each month's exact running sum and emits the months a batch
 touched. Each micro-batch stores those nets, then recomputes the running balances of the
 customers it touched (late rows change a month and every later month of that customer)
-from the stored nets, and stores them. Both writes are skipped when the batch already
+from the stored nets in those customers' folders, and stores them. Both writes are skipped when the batch already
 committed, so a replayed batch is never counted twice.
 """
 
@@ -33,7 +33,7 @@ def _stores(spark, state_dir):
 
 def start_closing_balance(spark: SparkSession, source: str, state_dir: str, once: bool = True,
                           max_files_per_trigger: int | None = None,
-                          compact_every: int | None = 100) -> StreamingQuery:
+                          compact_every: int | None = 20) -> StreamingQuery:
     nets_store, balance_store = _stores(spark, state_dir)
     txns = stream_table(spark, source, SCHEMAS["customer_transactions"], max_files_per_trigger)
     nets = txns.groupBy("customer_id", F.year("txn_date").alias("year"), F.month("txn_date").alias("month")).agg(
@@ -43,9 +43,7 @@ def start_closing_balance(spark: SparkSession, source: str, state_dir: str, once
         nets_store.write(batch, batch_id)
         if balance_store.committed(batch_id):
             return
-        touched = batch.select("customer_id").distinct()
-        current = nets_store.current(_parse_datatype_string(NET_SCHEMA)).join(touched, "customer_id", "left_semi")
-        bal = running_balance(current).select(
+        bal = running_balance(nets_store.touched(batch, _parse_datatype_string(NET_SCHEMA))).select(
             "customer_id", "year", "month", month_name(F.make_date("year", "month", F.lit(1))).alias("month_name"),
             F.col("balance").cast("bigint").alias("closing_balance"))
         balance_store.write(bal, batch_id)

@@ -20,7 +20,7 @@ def runs_store(spark: SparkSession, state_dir: str) -> BatchStore:
 
 
 def start_runs_upsert(spark: SparkSession, source: str, state_dir: str, once: bool = True,
-                      max_files_per_trigger: int | None = None, compact_every: int | None = 100) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, compact_every: int | None = 20) -> StreamingQuery:
     """Clean each arriving batch of runner_orders and merge it into the stored runs by order id:
     a new order is inserted, a known order is replaced by its newest record."""
     store = runs_store(spark, state_dir)
