@@ -4,9 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def strip(c: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def blank_to_null(c: Column) -> Column:
     """NULL for NULL, empty or white-space text and for the word 'null' in any case."""
-    trimmed = F.trim(c)
+    trimmed = strip(c)
     return F.when(c.isNull() | (trimmed == "") | (F.lower(trimmed) == "null"), F.lit(None).cast("string")).otherwise(c)
 
 
@@ -17,7 +22,7 @@ def id_array(c: Column) -> Column:
     that is not an integer, rather than a silently shortened list.
     """
     cleaned = blank_to_null(c)
-    pieces = F.transform(F.split(cleaned, ","), lambda p: F.trim(p))
+    pieces = F.transform(F.split(cleaned, ","), strip)
     as_ints = F.transform(pieces, lambda p: F.when(p.rlike(r"^[+-]?[0-9]+$"), p.try_cast("int")))
     all_ok = F.forall(as_ints, lambda x: x.isNotNull())
     return F.when(cleaned.isNull(), F.lit(None).cast("array<int>")).when(all_ok, as_ints)

@@ -13,7 +13,7 @@ def triple_counts(lines: DataFrame, basket: str, item: str) -> DataFrame:
     contributes a factor n and a basket holds at most one entry per distinct item: the
     work per basket is bounded by the catalogue size, not by the number of lines, even for
     a basket holding a large share of all lines. Each basket's distinct items are sorted
-    once and its triples are generated by index arithmetic; the generated rows are summed
+    once and expanded to triples one item at a time; the generated rows are summed
     by a partial aggregate inside the same task, so only per-task partial counts per
     triple are shuffled.
     """
@@ -22,21 +22,13 @@ def triple_counts(lines: DataFrame, basket: str, item: str) -> DataFrame:
     baskets = (per_item.groupBy(basket)
                .agg(F.array_sort(F.collect_list(F.struct(F.col(item).alias("id"), F.col("n")))).alias("items"))
                .filter(F.size("items") >= 3))
-    size = F.size("items")
-
-    def at(i):
-        return F.element_at(F.col("items"), i + 1)
-
-    triples = F.flatten(F.flatten(F.transform(
-        F.sequence(F.lit(0), size - 3),
-        lambda i: F.transform(
-            F.sequence(i + 1, size - 2),
-            lambda j: F.transform(
-                F.sequence(j + 1, size - 1),
-                lambda k: F.struct(at(i)["id"].alias("a"), at(j)["id"].alias("b"), at(k)["id"].alias("c"),
-                                   (at(i)["n"] * at(j)["n"] * at(k)["n"]).alias("w")))))))
-    exploded = baskets.select(F.explode(triples).alias("t")).select("t.*")
-    return exploded.groupBy("a", "b", "c").agg(F.sum("w").alias("combination_count"))
+    # Item by item, so that no row holds all triples of its basket.
+    first = baskets.select("items", F.posexplode("items").alias("i", "a"))
+    rest = lambda i: F.slice("items", F.col(i) + 2, F.size("items"))
+    second = first.select("a", F.posexplode(rest("i")).alias("j", "b"), rest("i").alias("items"))
+    third = second.select("a", "b", F.explode(rest("j")).alias("c"))
+    weight = F.col("a.n") * F.col("b.n") * F.col("c.n")
+    return third.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("c.id").alias("c")).agg(F.sum(weight).alias("combination_count"))
 
 
 def top_triple(lines: DataFrame, basket: str, item: str) -> DataFrame:

@@ -204,6 +204,26 @@ def balance_growth(txns: DataFrame, threshold: float = 5.0, absolute_base: bool
     return agg.select(pct(F.col("grew"), F.col("all")).alias("pct_customers"))
 
 
+def node_activity(txns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node and month: transactions, distinct customers and net amount, by where each customer was that day.
+
+    A transaction belongs to the customer's latest spell that had begun, if it has not ended; else to no
+    node (NULL region and node). Transactions are first reduced to one row per customer and day, so ordering
+    a customer's days and spells together stays small however many transactions they make.
+    """
+    days = txns.groupBy("customer_id", F.col("txn_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(deposit_positive()), F.lit(0)).alias("net"))
+    spell = F.struct("region_id", "node_id", "end_date").alias("spell")
+    spells = nodes.dropDuplicates().select("customer_id", F.col("start_date").alias("day"), spell)
+    both = days.unionByName(spells, allowMissingColumns=True)
+    so_far = Window.partitionBy("customer_id").orderBy("day", F.col("n").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("at", F.last("spell", ignorenulls=True).over(so_far)).filter(F.col("n").isNotNull())
+    at = F.when(F.col("at.end_date") >= F.col("day"), F.col("at"))
+    return placed.groupBy(at["region_id"].alias("region_id"), at["node_id"].alias("node_id"), F.trunc("day", "month").alias("month")).agg(
+        F.sum("n").cast("bigint").alias("transactions"), F.count_distinct("customer_id").cast("bigint").alias("customers"),
+        F.sum("net").cast("bigint").alias("net_amount"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _nodes(spark, root):
@@ -266,6 +286,10 @@ def banking_balance_growth(spark, root):
     return balance_growth(_txns(spark, root))
 
 
+def banking_node_activity(spark, root):
+    return node_activity(_txns(spark, root), _nodes(spark, root))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _REGIONS = """r AS (SELECT * FROM (VALUES (1, 'Australia'), (2, 'America'), (3, 'Africa'), (4, 'Asia'), (5, 'Europe'))
@@ -351,3 +375,10 @@ SELECT 100.0::DOUBLE * COUNT(DISTINCT customer_id) FILTER (
          WHERE prev IS NOT NULL AND prev <> 0 AND 100.0::DOUBLE * (bal - prev) / prev > 5)
        / COUNT(DISTINCT customer_id) AS pct_customers
 FROM g"""
+
+BANKING_NODE_ACTIVITY_SQL = """WITH n AS (SELECT DISTINCT * FROM customer_nodes),
+j AS (SELECT t.customer_id, t.txn_date, CASE WHEN txn_type = 'deposit' THEN txn_amount ELSE -txn_amount END AS amount,
+             CASE WHEN n.end_date >= t.txn_date THEN n.region_id END AS region_id, CASE WHEN n.end_date >= t.txn_date THEN n.node_id END AS node_id
+      FROM customer_transactions t ASOF LEFT JOIN n ON t.customer_id = n.customer_id AND t.txn_date >= n.start_date)
+SELECT region_id, node_id, CAST(date_trunc('month', txn_date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS transactions,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers, CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS net_amount FROM j GROUP BY 1, 2, 3"""

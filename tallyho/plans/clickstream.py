@@ -312,6 +312,27 @@ def campaign_summary(summary: DataFrame) -> DataFrame:
         round_half_up(F.col("avg_cart_adds"), 2).alias("avg_cart_adds"))
 
 
+def click_attribution(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Purchases by the campaign of the user's latest ad click at or before them, across visits and cookies.
+
+    The latest click is looked for in the purchase's own day first, then in the latest earlier day with a
+    click, so that no task orders all events of a user or of a busy cookie.
+    """
+    chosen = events.filter(F.col("event_type").isin(PURCHASE, CLICK)).dropDuplicates()
+    mine = chosen.join(users.select("cookie_id", "user_id").dropDuplicates(), "cookie_id").select(
+        "user_id", "event_time", F.to_date("event_time").alias("day"), _is(PURCHASE).alias("bought"))
+    same_day = Window.partitionBy("user_id", "day").orderBy("event_time", "bought").rowsBetween(Window.unboundedPreceding, 0)
+    placed = mine.withColumn("today", F.max(F.when(~F.col("bought"), F.col("event_time"))).over(same_day)).filter("bought")
+    days = mine.groupBy("user_id", "day").agg(F.max(F.when(~F.col("bought"), F.col("event_time"))).alias("last"))
+    before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("user_id", "day", F.max("last").over(before).alias("earlier"))
+    click = F.coalesce("today", "earlier")
+    found = placed.join(days, ["user_id", "day"]).withColumn("click", click)
+    hours = F.timestamp_diff("MICROSECOND", F.col("click"), F.col("event_time")) / F.lit(3.6e9)
+    return found.groupBy(F.col("click").isNotNull().alias("clicked"), campaign_of(F.col("click")).alias("campaign")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("purchases"), F.count_distinct("user_id").cast("bigint").alias("buyers"), F.avg(hours).alias("avg_hours_to_purchase"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _read(spark, root, name):
@@ -401,6 +422,10 @@ def clickstream_visit_summary(spark, root):
     return _store(spark, summary, "clickstream_visit_summary")
 
 
+def clickstream_click_attribution(spark, root):
+    return click_attribution(_read(spark, root, "page_events"), _read(spark, root, "users"))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _DEDUP = """e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY visit_id, sequence_number) AS rn
@@ -497,3 +522,12 @@ SELECT campaign, CAST(COUNT(*) AS BIGINT) AS visits, CAST(COUNT(*) FILTER (WHERE
        CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(click) AS BIGINT) AS clicks,
        ROUND(CAST(AVG(cart_adds) AS DECIMAL(38,12)), 2)::DOUBLE AS avg_cart_adds
 FROM vs GROUP BY campaign"""
+
+CLICKSTREAM_CLICK_ATTRIBUTION_SQL = """WITH e AS (SELECT DISTINCT * FROM page_events WHERE event_type IN (3, 5)),
+u AS (SELECT DISTINCT cookie_id, user_id FROM users), m AS (SELECT user_id, event_type, event_time FROM e JOIN u USING (cookie_id)),
+k AS (SELECT DISTINCT user_id, event_time AS click FROM m WHERE event_type = 5),
+p AS (SELECT m.user_id, m.event_time, k.click FROM (SELECT * FROM m WHERE event_type = 3) m ASOF LEFT JOIN k ON m.user_id = k.user_id AND m.event_time >= k.click)
+SELECT click IS NOT NULL AS clicked, """ + "CASE " + " ".join(
+    "WHEN click > TIMESTAMP '{}' AND click < TIMESTAMP '{}' THEN '{}'".format(a, b, n.replace("'", "''")) for n, a, b in CAMPAIGNS) + """ END AS campaign,
+  CAST(COUNT(*) AS BIGINT) AS purchases, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS buyers,
+  AVG(date_diff('microsecond', click, event_time) / 3.6e9::DOUBLE) AS avg_hours_to_purchase FROM p GROUP BY 1, 2"""

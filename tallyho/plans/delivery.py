@@ -60,6 +60,11 @@ def clean_lines(orders: DataFrame) -> DataFrame:
                          id_array(F.col("extras")).alias("extras"))
 
 
+def clean_recipes(recipes: DataFrame) -> DataFrame:
+    """One row per pizza recipe with its topping ids as an array (NULL for "none" and for unreadable lists)."""
+    return recipes.dropDuplicates().select("pizza_id", id_array(F.col("toppings")).alias("toppings"))
+
+
 def clean_runs(runs: DataFrame) -> DataFrame:
     """One typed row per order: exact repeats dropped, units stripped, missing spellings NULL."""
     return typed_runs(runs.dropDuplicates())
@@ -68,9 +73,10 @@ def clean_runs(runs: DataFrame) -> DataFrame:
 # Raw run measure -> (its typed column name, how it is read from the text).
 def _run_measures() -> dict:
     pickup = _missing_word(F.col("pickup_time"))
+    # Read as a time without a zone; going through the session's zone would shift times that its clock changes skip.
+    pickup = F.when(pickup.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), pickup.try_cast("timestamp_ntz"))
     return {
-        "pickup_time": ("pickup_time",
-                        F.try_to_timestamp(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")),
+        "pickup_time": ("pickup_time", pickup),
         "distance": ("distance", unit_number(F.col("distance"), "km")),
         "duration": ("duration_minutes", first_digits(F.col("duration"))),
     }
@@ -400,6 +406,41 @@ def order_summary(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> Data
                     F.col("n").cast("bigint").alias("pizza_count"))
 
 
+def rating_stats(ratings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per courier with a delivered order: mean customer rating (1 to 5) and number of rated orders."""
+    rated = ratings.dropDuplicates().filter(F.col("rating").between(1, 5)).select("order_id", "rating")
+    delivered = runs.filter(F.col("cancellation").isNull()).select("order_id", "runner_id")
+    return delivered.join(rated, "order_id", "left").groupBy("runner_id").agg(
+        F.avg("rating").alias("avg_rating"), F.count("rating").cast("bigint").alias("rating_count"))
+
+
+def kitchen_tickets(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Each ordered pizza's ingredients by name after its exclusions and extras, like 'Meatlovers: 2xBacon, Beef'.
+
+    The recipes of the few pizzas on the menu and the topping list reach the lines as scalar subqueries, so
+    the lines are not shuffled. Toppings without a name are skipped.
+    """
+    house = recipes.filter(F.col("pizza_id").isin(*PIZZA_NAMES) & F.col("toppings").isNotNull())
+    by_pizza = house.agg(F.map_from_entries(F.collect_list(F.struct(F.col("pizza_id").cast("int"), "toppings")))).scalar()
+    listed = toppings.agg(F.array_sort(F.collect_list(F.struct("topping_name", "topping_id")))).scalar()
+    none = F.array().cast("array<int>")
+    rows = lines.filter(F.col("pizza_id").isin(*PIZZA_NAMES)).select(
+        "order_id", pizza_name(F.col("pizza_id")).alias("pizza"), listed.alias("listed"), F.coalesce("exclusions", none).alias("out"),
+        F.coalesce("extras", none).alias("more"), by_pizza.alias("recipes"), F.col("pizza_id").cast("int").alias("pizza_id"))
+    standard = F.coalesce(F.element_at("recipes", F.col("pizza_id")), none)
+
+    def portions(topping: Column) -> Column:
+        base = F.array_contains(standard, topping) & ~F.array_contains("out", topping)
+        return base.cast("int") + F.size(F.filter("more", lambda x: x == topping))
+
+    def line(t: Column) -> Column:
+        n = portions(t["topping_id"])
+        return F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), t["topping_name"])).when(n == 1, t["topping_name"])
+
+    named = F.array_join(F.transform("listed", line), ", ")
+    return rows.select("order_id", F.concat("pizza", F.when(named != "", F.concat(F.lit(": "), named)).otherwise("")).alias("ingredients"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def raw_lines(spark, root):
@@ -514,6 +555,23 @@ def delivery_profit(spark, root):
     return profit(lines_of(spark, root), runs_of(spark, root))
 
 
+def recipes_of(spark, root):
+    from tallyho.sources import read_table
+    return clean_recipes(read_table(spark, root, "pizza_recipes"))
+
+
+def delivery_clean_recipes(spark, root):
+    """Cleans the pizza recipes and stores them as the current cleaned recipes table."""
+    from tallyho.session import shared_dir
+    from tallyho.sources import store_and_read
+    return store_and_read(recipes_of(spark, root), f"{shared_dir(spark)}/tables", "delivery_recipes")
+
+
+def delivery_rating_stats(spark, root):
+    from tallyho.sources import read_table
+    return rating_stats(read_table(spark, root, "order_ratings"), runs_of(spark, root))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _IDS = """CASE WHEN {c} IS NULL OR trim({c}) = '' OR lower(trim({c})) = 'null' THEN NULL
@@ -644,3 +702,12 @@ cost AS (SELECT COALESCE(SUM(distance), 0) * 0.30 AS c FROM runs
          WHERE cancellation IS NULL AND order_id IN (SELECT order_id FROM lines WHERE pizza_id IN (1, 2)))
 SELECT CAST(revenue AS DECIMAL(38,2)) AS revenue, CAST(ROUND(c, 2) AS DECIMAL(38,2)) AS total_cost,
        CAST(ROUND(revenue - c, 2) AS DECIMAL(38,2)) AS profit FROM rev, cost"""
+
+RECIPES_CTE = r"""recipes AS (SELECT pizza_id, CASE WHEN t IS NULL OR t = '' OR lower(t) = 'null' THEN NULL
+    WHEN regexp_full_match(t, '\s*[+-]?[0-9]+\s*(,\s*[+-]?[0-9]+\s*)*') THEN list_transform(string_split(regexp_replace(t, '\s', '', 'g'), ','), lambda x: CAST(x AS INTEGER)) END AS toppings
+  FROM (SELECT DISTINCT pizza_id, toppings, regexp_replace(toppings, '^\s+|\s+$', '', 'g') AS t FROM pizza_recipes))"""
+DELIVERY_CLEAN_RECIPES_SQL = "WITH " + RECIPES_CTE + " SELECT * FROM recipes"
+DELIVERY_RATING_STATS_SQL = "WITH " + RUNS_CTE + """,
+g AS (SELECT DISTINCT order_id, rating FROM order_ratings WHERE rating BETWEEN 1 AND 5)
+SELECT runner_id, AVG(rating) AS avg_rating, CAST(COUNT(rating) AS BIGINT) AS rating_count
+FROM runs LEFT JOIN g USING (order_id) WHERE cancellation IS NULL GROUP BY 1"""

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import pct, round_half_up
+from tallyho.operators.prefix import count_before
 from tallyho.operators.topk import rank_top, top_k
 
 MIN_MONTHS = 6
@@ -76,7 +77,7 @@ def enriched_lookup(clean: DataFrame, imap: DataFrame, interest: int = 21246) ->
     rows = clean.filter(_int_id() == F.lit(interest))
     joined = with_map(rows, imap.filter(F.col("id") == F.lit(interest)), "interest_name", "interest_summary",
                       "created_at", "last_modified")
-    return joined.select(*METRIC_COLUMNS, "interest_name", "interest_summary", "created_at", "last_modified")
+    return joined.select(*METRIC_COLUMNS[:2], "month_year", *METRIC_COLUMNS[2:7], "interest_name", "interest_summary", "created_at", "last_modified")
 
 
 def before_creation(clean: DataFrame, imap: DataFrame) -> DataFrame:
@@ -219,25 +220,27 @@ def most_volatile(filt: DataFrame, imap: DataFrame, k: int = 5) -> DataFrame:
 
 def volatile_extremes(filt: DataFrame, imap: DataFrame, k: int = 5) -> DataFrame:
     """For the k most volatile interests, every pairing of a month holding the lowest and a
-    month holding the highest percentile ranking. The k interests (a k-row result) are
-    broadcast; the pairing is per interest over at most its months."""
-    top = F.broadcast(most_volatile(filt, imap, k).select("interest_id", "interest_name"))
-    rows = filt.join(top, "interest_id")
-    ext = rows.groupBy("interest_id").agg(F.min("percentile_ranking").alias("lo"), F.max("percentile_ranking").alias("hi"))
-    rows = rows.join(ext, "interest_id")
-    lows = rows.filter(F.col("percentile_ranking") == F.col("lo")).select(
-        "interest_id", "interest_name", F.col("month_year").alias("min_year"), F.col("lo").alias("min_percentile"))
-    highs = rows.filter(F.col("percentile_ranking") == F.col("hi")).select(
-        "interest_id", F.col("month_year").alias("max_year"), F.col("hi").alias("max_percentile"))
-    return lows.dropDuplicates().join(highs.dropDuplicates(), "interest_id").select(
-        "interest_id", "interest_name", "min_year", "min_percentile", "max_year", "max_percentile")
+    month holding the highest percentile ranking. One aggregate per interest carries its
+    deviation and its (percentile, month) pairs, as many as it has months."""
+    per = filt.groupBy("interest_id").agg(F.stddev_pop("percentile_ranking").alias("deviation"),
+                                          F.collect_set(F.struct("percentile_ranking", "month_year")).alias("held"))
+    named = with_map(per, imap, "interest_name").withColumn("stdev_ranking", round_half_up(F.col("deviation"), 2))
+    top = top_k(named, "stdev_ranking", k, ["interest_id", "interest_name"])
+    lo, hi = F.array_min("held.percentile_ranking"), F.array_max("held.percentile_ranking")
+
+    def months(at: Column) -> Column:
+        return F.transform(F.filter("held", lambda x: x["percentile_ranking"] == at), lambda x: x["month_year"])
+
+    lows = top.select("interest_id", "interest_name", lo.alias("min_percentile"), hi.alias("max_percentile"),
+                      F.explode(months(lo)).alias("min_year"), months(hi).alias("highs"))
+    return lows.select("interest_id", "interest_name", "min_year", "min_percentile", F.explode("highs").alias("max_year"), "max_percentile")
 
 
 def index_table(clean: DataFrame) -> DataFrame:
     """Cleaned rows plus avg_composition = composition / index_value, exact decimal division
     rounded half up to 2 places; NULL for a zero or missing index."""
-    q = F.try_divide(F.col("composition").cast("decimal(18,4)"),
-                     F.nullif(F.col("index_value"), F.lit(0.0)).cast("decimal(18,4)"))
+    q = F.try_divide(F.col("composition").cast("decimal(22,12)"),
+                     F.nullif(F.col("index_value"), F.lit(0.0)).cast("decimal(22,12)"))
     return clean.withColumn("avg_composition", F.round(q, 2).cast("decimal(18,2)"))
 
 
@@ -313,6 +316,15 @@ def rolling_leader(index: DataFrame, imap: DataFrame, start: date = date(2018, 9
     return out.filter(F.col("month_year").between(F.lit(start), F.lit(end)))
 
 
+def overall_ranking(clean: DataFrame) -> DataFrame:
+    """Every cleaned record with its rank by composition within its month, equal ones sharing a rank, and the percentile that gives."""
+    place = count_before(clean, ["month_year"], "composition", width=0.1, descending=True)
+    rank = F.col("before") + 1
+    return clean.join(place, ["month_year", "composition"]).select(
+        "month_year", "interest_id", "composition", "ranking", rank.cast("bigint").alias("overall_ranking"),
+        (F.lit(100.0) * (F.lit(1.0) - (rank - 1) / F.col("total"))).alias("overall_percentile"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _read(spark, root, name):
@@ -441,6 +453,10 @@ def interests_rolling_leader(spark, root):
     return rolling_leader(_index(spark, root), _map(spark, root))
 
 
+def interests_overall_ranking(spark, root):
+    return overall_ranking(_clean(spark, root))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _CLEAN = """d AS (SELECT DISTINCT * FROM interest_metrics),
@@ -481,7 +497,8 @@ SELECT m.id, m.interest_name, CAST(COUNT(*) AS BIGINT) AS count
 FROM c JOIN interest_map m ON TRY_CAST(c.interest_id AS BIGINT) = m.id GROUP BY 1, 2"""
 
 INTERESTS_ENRICHED_LOOKUP_SQL = "WITH " + _CLEAN + """
-SELECT c.*, m.interest_name, m.interest_summary, m.created_at, m.last_modified
+SELECT c._month, c._year, c.month_year, c.interest_id, c.composition, c.index_value, c.ranking, c.percentile_ranking,
+       m.interest_name, m.interest_summary, m.created_at, m.last_modified
 FROM c JOIN interest_map m ON TRY_CAST(c.interest_id AS BIGINT) = m.id WHERE m.id = 7"""
 
 INTERESTS_BEFORE_CREATION_SQL = "WITH " + _CLEAN + """
@@ -578,3 +595,8 @@ w2 AS (SELECT *, LAG(one_month_ago) OVER (ORDER BY month_year, interest_id) AS t
 SELECT month_year, interest_id, interest_name, m AS max_index_composition,
        CAST(((2 * s3 + n3) // (2 * n3)) / 100.0 AS DECIMAL(18,2)) AS three_month_moving_avg, one_month_ago, two_month_ago
 FROM w2 WHERE month_year BETWEEN DATE '2018-09-01' AND DATE '2019-08-01'"""
+
+INTERESTS_OVERALL_RANKING_SQL = INTERESTS_CLEAN_METRICS_SQL.replace("SELECT * FROM c", "") + """
+SELECT month_year, interest_id, composition, ranking, CAST(RANK() OVER w AS BIGINT) AS overall_ranking,
+       100.0::DOUBLE * (1.0::DOUBLE - (RANK() OVER w - 1) / CAST(COUNT(*) OVER (PARTITION BY month_year) AS DOUBLE)) AS overall_percentile
+FROM c WINDOW w AS (PARTITION BY month_year ORDER BY composition DESC)"""

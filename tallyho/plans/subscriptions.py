@@ -21,6 +21,8 @@ from tallyho.functions import pct, round_half_up
 # Plan names by plan id.
 PLAN_NAMES = {0: "trial", 1: "basic monthly", 2: "pro monthly", 3: "pro annual", 4: "churn"}
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
+# Price per charge of the paid plans.
+PLAN_PRICES = {BASIC: "9.90", PRO: "19.90", ANNUAL: "199.00"}
 
 
 def plan_name(plan_id) -> F.Column:
@@ -210,6 +212,44 @@ def downgrades(subs: DataFrame, as_of: date = date(2020, 12, 31), from_plan: int
                      .cast("bigint").alias("num_downgrade"))
 
 
+def payments(subs: DataFrame) -> DataFrame:
+    """Every charge due: on the start of a paid plan and each month (annual plan: each year) after it while the plan runs.
+
+    A plan runs to the day before the customer's next start, the last one to the latest start in the table.
+    """
+    own = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
+    runs = distinct_starts(subs).withColumn("until", F.coalesce(F.date_sub(F.lead("start_date").over(own), 1), subs.agg(F.max("start_date")).scalar()))
+    step = F.when(F.col("plan_id") == ANNUAL, 12).otherwise(1)
+    runs = runs.filter(F.col("plan_id").isin(*PLAN_PRICES) & (F.col("until") >= F.col("start_date"))).withColumn("step", step)
+    count = F.ceil(F.months_between("until", "start_date") / F.col("step")).cast("int")
+    due = runs.select("customer_id", "plan_id", "until", F.explode(F.transform(F.sequence(F.lit(0), count), lambda k: F.add_months("start_date", k * F.col("step")))).alias("payment_date"))
+    amount = F.lit(None).cast("decimal(10,2)")
+    for plan, price in PLAN_PRICES.items():
+        amount = F.when(F.col("plan_id") == plan, F.lit(price).cast("decimal(10,2)")).otherwise(amount)
+    return due.filter(F.col("payment_date") <= F.col("until")).select(
+        "customer_id", "payment_date", "plan_id", plan_name(F.col("plan_id")).alias("plan_name"), amount.alias("amount"),
+        F.row_number().over(Window.partitionBy("customer_id").orderBy("payment_date")).cast("bigint").alias("payment_order"))
+
+
+def cohort_retention(subs: DataFrame) -> DataFrame:
+    """Per sign-up month and later month: the cohort's customers, and those on a paid plan at the month's end."""
+    own = Window.partitionBy("customer_id")
+    starts = distinct_starts(subs).withColumns({
+        "cohort_month": F.trunc(F.min("start_date").over(own), "month"), "next": F.lead("start_date").over(own.orderBy("start_date", "plan_id"))})
+    last = F.trunc(subs.agg(F.max("start_date")).scalar(), "month")
+    months = lambda first, until: F.filter(F.sequence(first, F.greatest(first, until), F.expr("interval 1 month")), lambda m: m <= until)
+    # A plan holds the month ends from its start to the last one before the next start.
+    held = F.coalesce(F.add_months(F.trunc("next", "month"), -1), F.col("last"))
+    paying = starts.filter(F.col("plan_id").isin(*PLAN_PRICES)).withColumn("last", last).select(
+        "cohort_month", F.explode(months(F.trunc("start_date", "month"), held)).alias("month")).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("paying"))
+    cohorts = starts.groupBy("cohort_month").agg(F.count_distinct("customer_id").alias("customers")).withColumn("last", last)
+    grid = cohorts.select("cohort_month", "customers", F.explode(months(F.col("cohort_month"), F.col("last"))).alias("month"))
+    n = F.coalesce("paying", F.lit(0))
+    return grid.join(paying, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), F.col("customers").cast("bigint").alias("cohort_customers"),
+        n.cast("bigint").alias("paying_customers"), pct(n, F.col("customers")).alias("retention_percentage"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _subs(spark, root):
@@ -269,6 +309,17 @@ def subscriptions_downgrades(spark, root):
     return downgrades(_subs(spark, root))
 
 
+def subscriptions_payments(spark, root):
+    """Builds the payment ledger and stores it as the current payments table."""
+    from tallyho.session import shared_dir
+    from tallyho.sources import store_and_read
+    return store_and_read(payments(_subs(spark, root)), f"{shared_dir(spark)}/tables", "subscriptions_payments")
+
+
+def subscriptions_cohort_retention(spark, root):
+    return cohort_retention(_subs(spark, root))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _DISTINCT = "WITH s AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions)"
@@ -347,3 +398,21 @@ SUBSCRIPTIONS_DOWNGRADES_SQL = _DISTINCT + """,
 n AS (SELECT *, LEAD(plan_id) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS next_plan
       FROM s WHERE start_date <= DATE '2020-12-31')
 SELECT CAST(COUNT(*) FILTER (WHERE plan_id = 2 AND next_plan = 1) AS BIGINT) AS num_downgrade FROM n"""
+
+SUBSCRIPTIONS_PAYMENTS_SQL = """WITH s AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions),
+r AS (SELECT *, COALESCE(LEAD(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) - 1, (SELECT MAX(start_date) FROM s)) AS until FROM s),
+k AS (SELECT unnest(range(0, 600)) AS k),
+p AS (SELECT customer_id, plan_id, CAST(start_date + to_months(CAST(k * CASE WHEN plan_id = 3 THEN 12 ELSE 1 END AS INTEGER)) AS DATE) AS payment_date, until
+      FROM r CROSS JOIN k WHERE plan_id IN (1, 2, 3))
+SELECT customer_id, payment_date, plan_id, CASE plan_id WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly' ELSE 'pro annual' END AS plan_name,
+       CAST(CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199.00 END AS DECIMAL(10,2)) AS amount,
+       CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY payment_date) AS BIGINT) AS payment_order
+FROM p WHERE payment_date <= until"""
+SUBSCRIPTIONS_COHORT_RETENTION_SQL = """WITH s AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions),
+c AS (SELECT customer_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort_month FROM s GROUP BY 1),
+m AS (SELECT CAST(unnest(generate_series((SELECT MIN(cohort_month) FROM c)::TIMESTAMP, (SELECT MAX(start_date) FROM s)::TIMESTAMP, INTERVAL 1 MONTH)) AS DATE) AS month),
+g AS (SELECT c.customer_id, c.cohort_month, m.month, (SELECT arg_max(plan_id, (start_date, plan_id)) FROM s WHERE s.customer_id = c.customer_id AND s.start_date <= last_day(m.month)) AS plan_id
+      FROM c JOIN m ON m.month >= c.cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, CAST(COUNT(*) AS BIGINT) AS cohort_customers,
+       CAST(COUNT(*) FILTER (plan_id IN (1, 2, 3)) AS BIGINT) AS paying_customers,
+       100.0::DOUBLE * COUNT(*) FILTER (plan_id IN (1, 2, 3)) / COUNT(*) AS retention_percentage FROM g GROUP BY cohort_month, month"""
