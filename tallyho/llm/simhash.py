@@ -91,6 +91,8 @@ def _cell_links(table: pa.Table, max_bits: int, parts: int) -> pa.Table:
     moves = _cell(prints, parts) ^ table["cell"][0].as_py()
     near = [_visits(prints, moves, bits, parts) for bits in range(max_bits // 2 + 1)]
     words, owners = (np.concatenate(x) for x in zip(*near))
+    if not len(words):  # visits at the full half distance meet nothing but nearer ones
+        return pa.table({"a": node[:0], "b": node[:0]})
     order = np.lexsort((owners, words))
     words, owners = words[order], owners[order]
     first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
