@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a rank file, vectorised in numpy.
 
 A text is cut into pieces by the split pattern and every piece is encoded on its own. Texts repeat
-their pieces, so a task encodes each distinct piece of a few megabytes of text once. Pieces of
+their pieces, so a task encodes each distinct piece of about two megabytes of text once. Pieces of
 similar length form the rows of a padded matrix; in each round every row merges its leftmost pair
 of lowest rank, and rows without a pair to merge leave the matrix.
 
@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Longer pieces are merged one at a time; a matrix as wide as they are would be mostly padding.
 MATRIX_BYTES = 256
 #: Bytes of text whose distinct pieces are encoded together.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 NO_PAIR = np.int32(2**31 - 1)
 
 
