@@ -185,6 +185,18 @@ def vocabulary(path: str) -> Vocabulary:
         return Vocabulary(f.read())
 
 
+def encode_batch(texts: pa.Array, rank_file: str) -> pa.Array:
+    """The packed ids of each text of an Arrow array; a null text has none."""
+    parts, part, size = [], [], 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size > SHARD_BYTES:
+            parts.append(vocabulary(rank_file).encode(part))
+            part, size = [], 0
+    return pa.concat_arrays([*parts, vocabulary(rank_file).encode(part)])
+
+
 def encode(text: Column, rank_file: str) -> Column:
     """The token ids of a text column, packed in a binary column; a null text has none (empty, not null).
 
@@ -194,14 +206,7 @@ def encode(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        parts, part, size = [], [], 0
-        for text in texts:
-            part.append(text.as_py() or "")
-            size += len(part[-1])
-            if size > SHARD_BYTES:
-                parts.append(vocabulary(rank_file).encode(part))
-                part, size = [], 0
-        return pa.concat_arrays([*parts, vocabulary(rank_file).encode(part)])
+        return encode_batch(texts, rank_file)
 
     return ids(text)
 

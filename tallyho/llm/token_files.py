@@ -8,7 +8,7 @@ before it and where the last one did.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,17 @@ from tallyho.session import shared_dir
 
 BLOCK_BYTES = 16_000_000
 FILE_BYTES = 512_000_000
+#: Documents that a writing task holds the ids of at a time.
+WRITE_ROWS = 500
 
 
-def write_token_files(documents: DataFrame, folder: str, end_id: int, id_bytes: int = 2) -> DataFrame:
+def write_token_files(documents: DataFrame, folder: str, end_id: int, id_bytes: int = 2,
+                      encode: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
     """Write ``documents`` (doc_id, token_ids packed as unsigned 32-bit integers) as flat files into ``folder``.
 
+    With ``encode``, which turns an array of texts into one of packed ids, ``documents`` are (doc_id, text); the
+    ids then go straight from the encoder to the file.
+
     Ids take ``id_bytes`` bytes each; one that does not fit, or that equals ``end_id``, is an error. Null
     token_ids are an empty document. Returns (doc_id, path, place, length): each document's file, its
     0-based place in it, and the bytes that the file had when the document was complete.
@@ -34,9 +40,9 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, id_bytes:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, size = None, 0
-        for batch in batches:
+        for part in (batch.slice(i, WRITE_ROWS) for batch in batches for i in range(0, batch.num_rows, WRITE_ROWS)):
             rows = []
-            for doc, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, packed in zip(part.column(0).to_pylist(), encode(part.column(1)) if encode else part.column(1)):
                 if out is None or size >= FILE_BYTES:
                     if out is not None:
                         out.close()
@@ -48,11 +54,11 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, id_bytes:
                 size += out.write(np.append(ids, end_id).astype(kind).tobytes())
                 rows.append((doc, uri, place, size))
                 place += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["doc_id", "path", "place", "length"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["doc_id", "path", "place", "length"])
         if out is not None:
             out.close()
 
-    return documents.select(F.col("doc_id").cast("bigint"), "token_ids").mapInArrow(write, "doc_id bigint, path string, place bigint, length bigint").checkpoint()
+    return documents.select(F.col("doc_id").cast("bigint"), "text" if encode else "token_ids").mapInArrow(write, "doc_id bigint, path string, place bigint, length bigint").checkpoint()
 
 
 def count_tokens(files: DataFrame, end_id: int, id_bytes: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
