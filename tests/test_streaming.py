@@ -6,10 +6,12 @@ resumes from the same checkpoint. The stored result must then equal the batch SQ
 original table.
 """
 
+import datetime as dt
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import _parse_datatype_string
 
 from tallyho.plans.banking import BANKING_CLOSING_BALANCE_SQL
 from tallyho.plans.clickstream import CLICKSTREAM_VISIT_SUMMARY_SQL
@@ -110,3 +112,32 @@ def test_batch_store_compaction_keeps_the_current_table(spark, tmp_path):
     assert len(paths) == 2 and "snapshot=000000000001" in paths[0] and "batch=000000000002" in paths[1]
     got = sorted(tuple(r) for r in store.current(kinds).collect())
     assert got == [(1, 10), (2, 21), (3, 31), (4, 40)]
+
+
+def test_a_second_cookie_of_a_visit_can_arrive_later(spark, tmp_path):
+    from tallyho.sources.schemas import SCHEMAS
+    from tallyho.streaming.visits import current_visits, start_visit_stream
+    src, state = str(tmp_path / "events"), str(tmp_path / "state")
+    at = lambda minute: dt.datetime(2020, 1, 5, 10, minute)
+    users = spark.createDataFrame([(7, "c1", at(0)), (7, "c2", at(0)), (8, "c3", at(0))], SCHEMAS["users"])
+    pages = spark.createDataFrame([(1, "Home", None, None), (3, "Salmon", "Fish", 1), (4, "Tuna", "Fish", 2)], SCHEMAS["page_hierarchy"])
+    batches = [[("v1", "c1", 1, 1, 1, at(1)), ("v1", "c1", 4, 2, 3, at(3)), ("v2", "c3", 1, 1, 1, at(9)), ("v3", None, 1, 1, 1, at(9))],
+               [("v1", "c2", 3, 2, 2, at(2)), ("v1", "c2", 3, 3, 4, at(4)), ("v1", "c3", 1, 1, 5, at(5))]]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMAS["page_events"]).coalesce(1).write.mode("append").parquet(src)
+        start_visit_stream(spark, src, users, pages, state).awaitTermination()
+    got = {(r.visit_id, r.user_id): (r.visit_start_time, r.page_views, r.cart_adds, r.purchase, r.cart_products) for r in current_visits(spark, state).collect()}
+    assert got == {("v1", 7): (at(1), 4, 2, 1, "Salmon, Tuna"), ("v1", 8): (at(5), 1, 0, 0, None), ("v2", 8): (at(9), 1, 0, 0, None)}
+
+
+def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
+    from tallyho.streaming.store import SHARDS
+    schema = _parse_datatype_string("k bigint, v bigint")
+    store = BatchStore(spark, str(tmp_path), "t", ["k"])
+    store.write(spark.range(500).selectExpr("id AS k", "id AS v"), 0)
+    one = store.touched(spark.createDataFrame([(42, 0)], "k bigint, v bigint"), schema)
+    assert [tuple(r) for r in one.collect()] == [(42, 42)]
+    scanned = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scanned and "_shard" in scanned.split("PartitionFilters", 1)[1].split("]", 1)[0]
+    folders = {f.rsplit("/", 2)[1] for f in store.history(schema).inputFiles()}
+    assert len(folders) == SHARDS
