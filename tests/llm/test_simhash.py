@@ -4,7 +4,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyho.llm.graph import connected_components, spanning_labels

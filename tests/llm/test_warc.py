@@ -3,7 +3,6 @@
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyho.llm.files import list_files
 from tallyho.llm.warc import digest, read_archives, record_bytes, write_archives
