@@ -129,8 +129,9 @@ class SpanModel:
     """Boosted trees as a column expression, and the score an unverified span has to reach."""
 
     def __init__(self, documents: DataFrame, max_examples: int = MAX_EXAMPLES):
-        """Fit on the made-up lines and on spans proposed in ``documents`` (text), verified ones as examples of personal data.
+        """Fit on the made-up lines and, as further examples of personal data, on proposed spans that are verified in ``documents`` (text).
 
+        Unverified spans of ``documents`` teach nothing: loose formats are among them, however many there are.
         Takes ``max_examples`` spans at most, those first by a hash of their text. An unverified span has to
         look more like personal data than not, and score as high as all but the lowest examples do.
         """
@@ -139,7 +140,8 @@ class SpanModel:
         example = lambda label: (F.array(*_features(F.col("text"), F.col("span"))).alias("x"), label.cast("double").alias("label"))
         rows = documents.select(text.alias("text")).select("text", proposed_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
         rows = rows.select("text", verified_spans(F.col("text")).alias("verified"), F.explode("spans").alias("span"))
-        found = rows.select(*example(_overlaps(F.col("span"), F.col("verified"))), order).orderBy("order", "label", "x").limit(max_examples).drop("order")
+        rows = rows.where(_overlaps(F.col("span"), F.col("verified")))
+        found = rows.select(*example(F.lit(1)), order).orderBy("order", "x").limit(max_examples).drop("order")
         lines = documents.sparkSession.createDataFrame([(t, 1) for t in PERSONAL_LINES] + [(t, 0) for t in OTHER_LINES], "text string, label int").coalesce(1)
         shown = lines.select("text", "label", F.explode(proposed_spans(F.col("text"))).alias("span")).select(*example(F.col("label")))
         examples = shown.withColumn("shown", F.lit(True)).union(found.withColumn("shown", F.lit(False))).coalesce(1).checkpoint()

@@ -1,5 +1,6 @@
 """Spans of personal data against plain searches, and redaction of odd texts."""
 
+import random
 import re
 
 import pytest
@@ -58,6 +59,25 @@ def test_loose_formats_are_added_and_plain_numbers_are_not(spark, model):
     assert all(set(map(tuple, r.verified)) <= set(map(tuple, r.spans)) for r in rows)
 
 
+def strict_lines(n):
+    """Lines with an address or a phone number in a strict format, all made up for the test."""
+    draw = random.Random(n)
+    name = lambda: "".join(draw.choices("abcdefgh", k=draw.randrange(3, 9)))
+    return [f"{draw.choice(['see', 'mail', 'from'])} {name()}.{name()}@{name()}.org" if i % 2 else f"at +49 30 {draw.randrange(10**6, 10**7)} now" for i in range(n)]
+
+
+def added_to(spark, lines, text, **options):
+    """What a model of ``lines`` adds in ``text``, and the threshold."""
+    model = SpanModel(spark.createDataFrame([(t,) for t in lines], "text string"), **options)
+    row = spark.createDataFrame([(text,)], "text string").select(model.added(F.col("text"), verified_spans(F.col("text"))).alias("spans")).first()
+    return [s.text for s in row.spans], model.threshold
+
+
+def test_loose_formats_are_added_however_many_the_corpus_has(spark):
+    loose = [f"please call {200 + i}-{300 + i}-{4000 + i}" for i in range(600)]  # made up for the test
+    assert added_to(spark, strict_lines(600) + loose, "please call 555-867-5309 today")[0] == ["555-867-5309"]
+
+
 def test_redaction_keeps_rows_columns_and_other_text(docs):
     clean = redacted(docs)
     assert clean.columns == docs.columns
