@@ -54,6 +54,8 @@ ROUNDS = 8
 N_FEATURES = 13
 #: Share of the examples of personal data that score below the threshold for unverified ones.
 BELOW = 0.1
+#: Scores this close count as equal. Most examples tie but for such differences, which are a tenth of the odds at most.
+SAME_SCORE = 0.05
 SPAN = "array<struct<kind: int, start: bigint, stop: bigint, text: string>>"
 
 
@@ -151,7 +153,7 @@ class SpanModel:
         fitted = GBTClassifier(maxIter=ROUNDS, maxDepth=3, weightCol="weight", seed=0).fit(weighted)
         self.trees = [(w, t._java_obj.rootNode()) for w, t in zip(fitted.treeWeights, fitted.trees)]
         score = self._score([F.col("x")[i] for i in range(N_FEATURES)])
-        self.threshold = max(0.0, examples.where("label = 1").select(F.percentile(score, F.lit(BELOW))).first()[0])
+        self.threshold = max(0.0, examples.where("label = 1").select(F.percentile(score, F.lit(BELOW))).first()[0] - SAME_SCORE)
 
     def _score(self, x: list[Column]) -> Column:
         def value(node) -> Column:

@@ -78,6 +78,11 @@ def test_loose_formats_are_added_however_many_the_corpus_has(spark):
     assert added_to(spark, strict_lines(600) + loose, "please call 555-867-5309 today")[0] == ["555-867-5309"]
 
 
+def test_scores_that_tie_with_those_of_verified_spans_are_high_enough(spark):
+    mails = [t for t in strict_lines(8000) if "@" in t]
+    assert added_to(spark, mails, "please call 555-867-5309 today")[0] == ["555-867-5309"]
+
+
 def test_redaction_keeps_rows_columns_and_other_text(docs):
     clean = redacted(docs)
     assert clean.columns == docs.columns
