@@ -48,7 +48,7 @@ OTHER_LINES = [
 ]
 CUES = r"(?i)(?:mail|phone|mobile|tel|call|fax|contact|reach|card|account|visa|write)[^\n]{0,20}$"
 CONTEXT_CHARS = 30
-#: Proposed spans that the trees are fitted on at most.
+#: Distinct examples from the corpus that the trees are fitted on at most.
 MAX_EXAMPLES = 4_000
 ROUNDS = 8
 N_FEATURES = 13
@@ -134,16 +134,16 @@ class SpanModel:
         """Fit on the made-up lines and, as further examples of personal data, on proposed spans that are verified in ``documents`` (text).
 
         Unverified spans of ``documents`` teach nothing: loose formats are among them, however many there are.
-        Takes ``max_examples`` spans at most, those first by a hash of their text. An unverified span has to
-        look more like personal data than not, and score as high as all but the lowest examples do.
+        Spans with the same features are one example, so a footer on every page counts once. Takes ``max_examples``
+        of them at most, those first by a hash. An unverified span has to look more like personal data than not,
+        and score as high as all but the lowest examples do.
         """
         text = F.coalesce("text", F.lit(""))
-        order = F.xxhash64("span.text").alias("order")
         example = lambda label: (F.array(*_features(F.col("text"), F.col("span"))).alias("x"), label.cast("double").alias("label"))
         rows = documents.select(text.alias("text")).select("text", proposed_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
         rows = rows.select("text", verified_spans(F.col("text")).alias("verified"), F.explode("spans").alias("span"))
         rows = rows.where(_overlaps(F.col("span"), F.col("verified")))
-        found = rows.select(*example(F.lit(1)), order).orderBy("order", "x").limit(max_examples).drop("order")
+        found = rows.select(*example(F.lit(1))).distinct().orderBy(F.xxhash64("x"), "x").limit(max_examples)
         lines = documents.sparkSession.createDataFrame([(t, 1) for t in PERSONAL_LINES] + [(t, 0) for t in OTHER_LINES], "text string, label int").coalesce(1)
         shown = lines.select("text", "label", F.explode(proposed_spans(F.col("text"))).alias("span")).select(*example(F.col("label")))
         examples = shown.withColumn("shown", F.lit(True)).union(found.withColumn("shown", F.lit(False))).coalesce(1).checkpoint()

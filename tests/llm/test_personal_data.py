@@ -83,6 +83,12 @@ def test_scores_that_tie_with_those_of_verified_spans_are_high_enough(spark):
     assert added_to(spark, mails, "please call 555-867-5309 today")[0] == ["555-867-5309"]
 
 
+def test_copies_of_a_line_count_once(spark):
+    lines = strict_lines(200)
+    text = "please call 555-867-5309 or 020 7946 0111"
+    assert added_to(spark, lines + lines[:6] * 300, text, max_examples=60) == added_to(spark, lines, text, max_examples=60)
+
+
 def test_redaction_keeps_rows_columns_and_other_text(docs):
     clean = redacted(docs)
     assert clean.columns == docs.columns
