@@ -76,11 +76,14 @@ class PairwiseModel:
     def _scaled(self, x: np.ndarray) -> np.ndarray:
         return np.clip((x - self.mean) / self.spread, -8, 8)
 
+    def worth(self, x: np.ndarray) -> np.ndarray:
+        return self._scaled(x) @ self.weights
+
     def score(self, x: np.ndarray) -> np.ndarray:
         """0 to 1, rising with a document's worth; CUT at the separating worth."""
         if not self.fitted:
             return np.full(len(x), 0.5)
-        return _sigmoid(self._scaled(x) @ self.weights - self.cut + np.log(CUT / (1 - CUT)))
+        return _sigmoid(self.worth(x) - self.cut + np.log(CUT / (1 - CUT)))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -96,10 +99,10 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     """A model of ``labels`` (doc_id, quality 0 or 1) on the texts of ``documents`` (doc_id, text).
 
     Learns from labelled documents that are not held out, from ``max_labelled`` of them at most (those
-    first by a hash of the id). Labels that are null or have no document are ignored.
+    first by a hash of the id); all of them place the cut. Labels that are null or have no document are ignored.
     """
-    chosen = (labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    labelled = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
@@ -107,19 +110,40 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_labelled narrow rows
     rows = texts.dropDuplicates(["doc_id"]).select("doc_id", "quality", measured("text").alias("x")).toPandas().sort_values("doc_id")
-    return PairwiseModel(np.array(rows["x"].tolist()).reshape(-1, FEATURES), rows["quality"].to_numpy() > 0)
+    model = PairwiseModel(np.array(rows["x"].tolist()).reshape(-1, FEATURES), rows["quality"].to_numpy() > 0)
+    if model.fitted and labelled.count() > max_labelled:
+        model.cut = _cut(documents, labelled, model)
+    return model
 
 
-def scores(text: Column, model: PairwiseModel) -> Column:
-    """The quality score of a text column."""
+def _cut(documents: DataFrame, labelled: DataFrame, model: PairwiseModel) -> float:
+    """The worth that as many of all ``labelled`` documents exceed as are good, to three decimals.
+
+    Only the counts per rounded worth reach Spark's driver, and texts are not shuffled.
+    """
+    worth = _of_texts(F.col("text"), model.worth)
+    worths = documents.where(~held_out(F.col("doc_id"))).select("doc_id", worth.alias("worth")).groupBy("doc_id").agg(F.min("worth").alias("worth"))
+    counts = (worths.join(labelled, "doc_id").groupBy(F.round("worth", 3).alias("worth"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col("quality") <= 0).alias("bad")).toPandas().sort_values("worth"))
+    bad = counts["bad"].sum()
+    return float(counts["worth"].to_numpy()[np.searchsorted(counts["n"].cumsum(), [bad - 1, bad], "right")].mean())
+
+
+def _of_texts(text: Column, measure) -> Column:
+    """``measure`` of the features of a text column."""
 
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([features(t) for t in texts]).reshape(-1, FEATURES)))
+        return pd.Series(measure(np.array([features(t) for t in texts]).reshape(-1, FEATURES)))
 
     return of(text)
 
 
+def scores(text: Column, model: PairwiseModel) -> Column:
+    """The quality score of a text column."""
+    return _of_texts(text, model.score)
+
+
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents``, all columns, that a model fitted on ``labels`` does not reject."""
     rows = documents.select(F.struct("*").alias("row"), scores(F.col("text"), fit(documents, labels)).alias("score"))

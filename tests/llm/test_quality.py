@@ -42,6 +42,13 @@ def test_learning_ignores_held_out_labels(spark):
     assert docs.select(scores(F.col("text"), fit(docs, truth)).alias("s"), "doc_id").where((F.col("s") >= CUT) != (F.col("doc_id") % 2 == 0)).count() == 0
 
 
+def test_the_cut_follows_all_labels_though_few_are_learned_from(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.concat(F.lit("plain words here "), F.expr("repeat('# ', cast(id * 7919 % 2000 as int))")).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") * 7919 % 2000 < 700).cast("int").alias("quality"))
+    rows = docs.join(labels, "doc_id").where(~held_out(F.col("doc_id"))).select("quality", scores(F.col("text"), fit(docs, labels, max_labelled=50)).alias("s")).collect()
+    assert abs(sum(r.s >= CUT for r in rows) - sum(r.quality for r in rows)) <= 5
+
+
 def test_features_of_odd_texts_are_finite():
     for text in (None, "", " \n", "\n\nx", "é" * 50_000, "a\n" * 1000):
         assert features(text).shape == (FEATURES,) and np.isfinite(features(text)).all()
