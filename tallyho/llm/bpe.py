@@ -13,8 +13,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,14 @@ from tallyho.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Letters and digits newer than Unicode 16. Where a text is split they count as symbols, as they do in tiktoken.
+NEWEST = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+    10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    16FF4-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 #: Longer pieces are merged one at a time; a matrix as wide as they are would be mostly padding.
 MATRIX_BYTES = 256
 #: Bytes of text whose distinct pieces are encoded together.
@@ -157,15 +166,15 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The packed ids of each text."""
-        split = [SPLIT.findall(t) for t in texts]
-        flat = list(chain.from_iterable(split))
+        pieces_of = [split(t) for t in texts]
+        flat = list(chain.from_iterable(pieces_of))
         number = {p: i for i, p in enumerate(dict.fromkeys(flat))}
         at = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
         ids, begin = self.encode_pieces([p.encode() for p in number])
         counts = np.diff(begin)[at]
         ends = np.r_[0, np.cumsum(counts)]
         packed = ids[np.repeat(begin[at] - ends[:-1], counts) + np.arange(ends[-1])].astype("<u4")
-        offsets = 4 * ends[np.r_[0, np.cumsum([len(pieces) for pieces in split], dtype=np.int64)]]
+        offsets = 4 * ends[np.r_[0, np.cumsum([len(pieces) for pieces in pieces_of], dtype=np.int64)]]
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed)])
 
     def decode(self, packed: bytes) -> bytes:
@@ -173,6 +182,15 @@ class Vocabulary:
 
 
 SPLIT = regex.compile(SPLIT_PATTERN)
+_NEWEST = re.compile("[" + "".join("-".join(chr(int(code, 16)) for code in span.split("-")) for span in NEWEST.split()) + "]")
+
+
+def split(text: str) -> list[str]:
+    """The pieces of a text that are encoded each on its own."""
+    if text.isascii() or not _NEWEST.search(text):
+        return SPLIT.findall(text)
+    ends = list(accumulate(map(len, SPLIT.findall(_NEWEST.sub("\ue000", text))), initial=0))
+    return [text[a:b] for a, b in pairwise(ends)]
 
 
 @lru_cache(maxsize=2)
@@ -197,6 +215,11 @@ def encode_batch(texts: pa.Array, rank_file: str) -> pa.Array:
     return pa.concat_arrays([*parts, vocabulary(rank_file).encode(part)])
 
 
+def decode_batch(packed: pa.Array, rank_file: str) -> pa.Array:
+    """The bytes that each entry of packed ids stands for; null for null."""
+    return pa.array((None if (p := x.as_py()) is None else vocabulary(rank_file).decode(p) for x in packed), pa.binary())
+
+
 def encode(text: Column, rank_file: str) -> Column:
     """The token ids of a text column, packed in a binary column; a null text has none (empty, not null).
 
@@ -216,11 +239,23 @@ def decode(ids: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def texts(packed: pa.Array) -> pa.Array:
-        return pa.array((None if (p := x.as_py()) is None else vocabulary(rank_file).decode(p) for x in packed), pa.binary())
+        return decode_batch(packed, rank_file)
 
     return texts(ids)
 
 
+def encode_and_decode(text: Column, rank_file: str) -> Column:
+    """A struct of the packed ``ids`` of a text and the ``text`` bytes decoded from them, as ``encode`` and ``decode`` give."""
+
+    @F.arrow_udf("struct<ids: binary, text: binary>")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(texts, rank_file)
+        return pa.StructArray.from_arrays([ids, decode_batch(ids, rank_file)], ["ids", "text"])
+
+    # Spark copies a deterministic function into every column that reads a field of its result.
+    return coded.asNondeterministic()(text)
+
+
 def with_token_ids(documents: DataFrame, rank_file: str, into: str = "token_ids") -> DataFrame:
     """``documents`` with the packed token ids of ``text`` in a further column, which replaces one of that name."""
     return documents.withColumn(into, encode(F.col("text"), rank_file))
@@ -229,7 +264,8 @@ def with_token_ids(documents: DataFrame, rank_file: str, into: str = "token_ids"
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text decoded from them."""
     path = default_rank_file()
-    ids = with_token_ids(spark.read.parquet(table_path(root, "documents")).select("doc_id", "text"), path)
-    return ids.select("doc_id", "token_ids", decode(F.col("token_ids"), path).alias("decoded")).select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    documents = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    coded = documents.select("doc_id", encode_and_decode(F.col("text"), path).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.text", 256).alias("decoded_sha256"))

@@ -2,7 +2,8 @@
 
 The training texts are searched with suffix arrays. Each task cuts its documents into shards of a
 few megabytes, sorts the word suffixes of a shard that could match at all, and finds every suffix
-of the benchmark among them by binary search. Documents are read once and never shuffled; the
+of the benchmark among them by binary search on the words that a match needs at least. Two suffixes
+that begin alike are then followed for as long as they agree. Documents are read once and never shuffled; the
 benchmark is the small side, and one that exceeds the stated bound is searched block by block.
 """
 
@@ -44,7 +45,7 @@ def _keys(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 class Suffixes:
-    """The benchmark side: its vocabulary and, by window length, its distinct windows and the items that hold them."""
+    """The benchmark side: its vocabulary and, by window length, its distinct windows and where items hold them."""
 
     def __init__(self, items: list[tuple[str, str | None]], window: int):
         texts = [(item, words_of(text)) for item, text in items]
@@ -56,11 +57,12 @@ class Suffixes:
             of = [i for i, n in enumerate(numbered) if min(window, len(n)) == length]
             found = [_keys(numbered[i], np.arange(len(numbered[i]) - length + 1), length) for i in of]
             keys, at = np.unique(np.concatenate(found), return_inverse=True)
-            owners = np.unique(np.stack([at, np.repeat(of, [len(f) for f in found])]), axis=1)
-            begin = np.searchsorted(owners[0], np.arange(len(keys) + 1))
+            order = np.argsort(at, kind="stable")
+            begin = np.searchsorted(at[order], np.arange(len(keys) + 1))
+            held = np.repeat(of, [len(f) for f in found])[order], np.concatenate([np.arange(len(f)) for f in found])[order]
             opening = np.zeros(len(self.ids) + 1, bool)
             opening[keys.view(">u4")[::length]] = True
-            self.windows.append((length, keys, begin, owners[1], opening))
+            self.windows.append((length, keys, begin, held, opening))
 
 
 def _spread(begin: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -87,7 +89,7 @@ def search(texts: list[list[bytes]], bench: Suffixes, before: list[list[dict]] |
             change[first[row] + s["stop"]] -= 1
     known = np.r_[0, np.cumsum(ids > 0)]
     found = [np.empty((3, 0), np.int64)]
-    for length, keys, begin, owners, opening in bench.windows:
+    for length, keys, begin, (owner, place), opening in bench.windows:
         starts = np.flatnonzero(known[length:] - known[:-length] == length) if len(ids) >= length else np.empty(0, np.int64)
         starts = starts[opening[ids[starts]]]
         if not len(starts):
@@ -99,11 +101,12 @@ def search(texts: list[list[bytes]], bench: Suffixes, before: list[list[dict]] |
         at, window = starts[_spread(low, high - low)], np.repeat(np.arange(len(keys)), high - low)
         change += np.bincount(at, minlength=len(change)) - np.bincount(at + length, minlength=len(change))
         held = begin[window + 1] - begin[window]
-        item, at = owners[_spread(begin[window], held)], np.repeat(at, held)
-        # Windows of one item that start at consecutive words are one longer match.
-        order = np.lexsort((at, item))
-        item, at = item[order], at[order]
-        opens = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(item) != 0)][:len(at)])
+        where, at = _spread(begin[window], held), np.repeat(at, held)
+        # Windows that go on by one word both in the text and in the item are one longer match.
+        item, apart = owner[where], at - place[where]
+        order = np.lexsort((at, apart, item))
+        item, apart, at = item[order], apart[order], at[order]
+        opens = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(apart) != 0) | (np.diff(item) != 0)][:len(at)])
         found.append(np.stack([item[opens], at[opens], np.diff(np.r_[opens, len(at)]) + length - 1]))
     hit = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.r_[False, hit, False]))
@@ -142,7 +145,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
 
     - ``n_words`` and ``n_hit``: the document's words, and those inside any occurrence;
     - ``spans``: the runs of hit words, as word positions with the end exclusive;
-    - ``matches``: per item that occurs, the longest passage covered by its windows (the first of several).
+    - ``matches``: per item that occurs, the longest passage that it shares with the text (the first of several).
 
     An empty benchmark hits nothing. Repeated rows are judged alike.
     """

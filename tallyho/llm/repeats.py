@@ -25,8 +25,9 @@ LENGTH = 100
 GRAM = 32
 #: Strings looked at together, which bounds the memory that a long text takes.
 BLOCK = 1 << 18
-#: Different runs under one anchor that a task sorts together. Those of an anchor with more are dealt string by string.
-CROWDED = 1_000
+#: Different runs under one anchor that a task sorts together at most, and never more than half of its share of all
+#: runs. Those of an anchor with more are dealt string by string.
+CROWDED = 20_000
 #: Bytes of runs that a task sorts at a time.
 SHARD_BYTES = 4_000_000
 SPANS = "array<struct<start: bigint, stop: bigint>>"
@@ -204,7 +205,8 @@ def without_repeats(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     found = found.mapInArrow(_repeated_runs, "anchor bigint, run binary, place struct<doc_id: bigint, doc: bigint, start: bigint>")
     found = store_and_read(found.groupBy("anchor", "run").agg(F.min("place").alias("place")), folder, "repeated-runs")
 
-    full = found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("anchor")
+    share = found.count() // (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    full = found.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > min(crowded, share)).select("anchor")
     places = "doc_id bigint, doc bigint, start bigint, stop bigint"
     dealt = found.join(full, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     firsts = dealt.mapInArrow(_sorted_shards, places)

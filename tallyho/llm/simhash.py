@@ -150,15 +150,22 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 
 
 def one_of_each(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, the one with the smallest doc_id.
+    """``documents`` with one row of each near-duplicate group: that with the smallest doc_id, rows without one last.
 
-    All columns stay. Of rows that repeat a doc_id one stays; rows without doc_id cannot be told
-    apart from others and all stay.
+    All columns stay. Rows are grouped by their texts alone, so different texts that share a doc_id both stay, and of
+    equal texts without doc_id one does.
     """
-    found = near_duplicates(documents, words, max_bits)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(documents.columns).union(documents.where("doc_id is null"))
+    shared_dir(documents.sparkSession)
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    rows = documents.select("doc_id", digest.alias("digest"), fingerprints(F.col("text"), words).alias("print")).checkpoint()
+    nodes = rows.select("print", F.col("print").alias("node")).distinct().checkpoint()
+    groups = connected_components(print_links(nodes, max_bits)).withColumnRenamed("node", "print")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    first = rows.join(groups, "print", "left").groupBy(F.coalesce("component", "print")).agg(F.min(order).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("first_id"), F.col("first.digest").alias("first_digest"))
+    whole = documents.select(F.struct("*").alias("row"), "doc_id", digest.alias("digest"))
+    chosen = (F.col("digest") == F.col("first_digest")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    return whole.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "digest"]).select("row.*")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -64,7 +64,15 @@ def test_one_document_of_each_group_stays_with_all_columns(spark):
     rows = [(2, "x y z", 1), (1, "x y z", 2), (1, "x y z", 2), (4, "another text", None), (None, "x y z", 3)]
     kept = one_of_each(spark.createDataFrame(rows, DOCS + ", print int"))
     assert kept.columns == ["doc_id", "text", "print"]
-    assert sorted((r.doc_id or 0, r.print or 0) for r in kept.collect()) == [(0, 3), (1, 2), (4, 0)]
+    assert sorted((r.doc_id or 0, r.print or 0) for r in kept.collect()) == [(1, 2), (4, 0)]
+
+
+def test_survivors_are_chosen_by_text_and_not_by_id(spark):
+    rows = [(1, "one text about rivers"), (1, "quite another one on harbours"), (None, "told twice by nobody"), (None, "told twice by nobody"), (None, None), (None, "")]
+    kept = one_of_each(spark.createDataFrame([(*r, 0, "x") for r in rows], DOCS + ", digest int, first_id string"))
+    assert kept.columns == ["doc_id", "text", "digest", "first_id"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, ""), (0, "told twice by nobody"), (1, "one text about rivers"), (1, "quite another one on harbours")]
 
 
 def test_empty_table(spark):
