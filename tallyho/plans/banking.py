@@ -224,6 +224,59 @@ def node_activity(txns: DataFrame, nodes: DataFrame) -> DataFrame:
         F.sum("net").cast("bigint").alias("net_amount"))
 
 
+def node_peak(nodes: DataFrame) -> DataFrame:
+    """The most customers that each node (a region_id and node_id) served on one day, and the first such day.
+
+    A customer's overlapping spells on a node become one, so they count once a day. Every spell then adds one
+    customer on its first day and takes one away after its last: what is ordered per node is at most one row a day.
+    """
+    spells = nodes.filter("end_date >= start_date").select(
+        "region_id", "node_id", "customer_id", F.unix_date("start_date").alias("first"), F.unix_date("end_date").alias("last"))
+    own = Window.partitionBy("region_id", "node_id", "customer_id").orderBy("first", "last")
+    reach = F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    spells = spells.withColumn("reach", F.coalesce(reach, F.col("first") - 1)).filter(F.col("last") > F.col("reach"))
+    change = F.array(F.struct(F.greatest("first", F.col("reach") + 1).alias("day"), F.lit(1).alias("by")), F.struct((F.col("last") + 1).alias("day"), F.lit(-1).alias("by")))
+    changes = spells.select("region_id", "node_id", F.inline(change)).groupBy("region_id", "node_id", "day").agg(F.sum("by").alias("by"))
+    so_far = Window.partitionBy("region_id", "node_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    peak = changes.withColumn("customers", F.sum("by").over(so_far)).groupBy("region_id", "node_id").agg(
+        F.max(F.struct("customers", (-F.col("day")).alias("day"))).alias("peak"))
+    return peak.select("region_id", "node_id", F.col("peak.customers").alias("peak_customers"), F.date_from_unix_date(-F.col("peak.day")).alias("peak_date"))
+
+
+def statements(txns: DataFrame) -> DataFrame:
+    """Every customer's monthly statement, from their first month with transactions to the last month of the data.
+
+    Transactions are reduced to one row per customer and day. Each such day's balance holds until the next one
+    or the month's end, so days without transactions are weighed but never written out.
+    """
+    deposit, amount = F.coalesce(F.col("txn_type") == "deposit", F.lit(False)), F.coalesce("txn_amount", F.lit(0)).cast("bigint")
+    month_of = lambda c: F.trunc(c, "month").alias("month")
+    days = txns.groupBy("customer_id", "txn_date").agg(F.sum(F.when(deposit, amount).otherwise(0)).alias("money_in"),
+                                                       F.sum(F.when(deposit, 0).otherwise(amount)).alias("money_out"))
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    balance = F.sum(F.col("money_in") - F.col("money_out")).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.least(F.lead("txn_date").over(by_day), F.date_add(F.last_day("txn_date"), 1))
+    days = days.withColumns({"balance": balance, "held": F.datediff(until, F.col("txn_date"))})
+    months = days.groupBy("customer_id", month_of("txn_date")).agg(
+        F.sum("money_in").alias("money_in"), F.sum("money_out").alias("money_out"), F.min("txn_date").alias("first"),
+        F.max_by("balance", "txn_date").alias("closing"), F.sum(F.col("balance") * F.col("held")).alias("weighed"),
+        F.min("balance").alias("lowest"), F.sum(F.when(F.col("balance") < 0, F.col("held")).otherwise(0)).alias("overdrawn"))
+    last_month = txns.agg(F.max(F.trunc("txn_date", "month"))).scalar()
+    spine = txns.groupBy("customer_id").agg(F.min(F.trunc("txn_date", "month")).alias("a")).withColumn("b", last_month)
+    spine = spine.select("customer_id", F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
+    earlier = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    rows = spine.join(months, ["customer_id", "month"], "left")
+    rows = rows.withColumns({"opening": F.coalesce(F.last("closing", ignorenulls=True).over(earlier), F.lit(0)), "length": F.dayofmonth(F.last_day("month"))})
+    # Until the month's first transaction the opening balance holds.
+    rows = rows.withColumn("idle", F.coalesce(F.datediff("first", "month"), "length"))
+    opening, idle, none = F.col("opening"), F.col("idle"), F.lit(0).cast("bigint")
+    return rows.select(
+        "customer_id", "month", opening.alias("opening_balance"), F.coalesce("money_in", none).alias("money_in"), F.coalesce("money_out", none).alias("money_out"),
+        F.coalesce("closing", opening).alias("closing_balance"), ((F.coalesce("weighed", none) + opening * idle) / F.col("length")).alias("average_balance"),
+        F.least("lowest", F.when(idle > 0, opening)).alias("lowest_balance"),
+        (F.coalesce("overdrawn", none) + F.when(opening < 0, idle).otherwise(0)).cast("int").alias("days_overdrawn"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _nodes(spark, root):
@@ -290,6 +343,17 @@ def banking_node_activity(spark, root):
     return node_activity(_txns(spark, root), _nodes(spark, root))
 
 
+def banking_node_peak(spark, root):
+    return node_peak(_nodes(spark, root))
+
+
+def banking_statements(spark, root):
+    """Writes all monthly statements as the current table, in place of an earlier one."""
+    from tallyho.session import shared_dir
+    from tallyho.sources import store_and_read
+    return store_and_read(statements(_txns(spark, root)), f"{shared_dir(spark)}/tables", "banking_statements")
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _REGIONS = """r AS (SELECT * FROM (VALUES (1, 'Australia'), (2, 'America'), (3, 'Africa'), (4, 'Asia'), (5, 'Europe'))
@@ -382,3 +446,20 @@ j AS (SELECT t.customer_id, t.txn_date, CASE WHEN txn_type = 'deposit' THEN txn_
       FROM customer_transactions t ASOF LEFT JOIN n ON t.customer_id = n.customer_id AND t.txn_date >= n.start_date)
 SELECT region_id, node_id, CAST(date_trunc('month', txn_date) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS transactions,
        CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers, CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS net_amount FROM j GROUP BY 1, 2, 3"""
+
+BANKING_NODE_PEAK_SQL = """WITH s AS (SELECT DISTINCT * FROM customer_nodes WHERE end_date >= start_date),
+d AS (SELECT region_id, node_id, a.start_date AS day, (SELECT COUNT(DISTINCT customer_id) FROM s b
+      WHERE b.region_id = a.region_id AND b.node_id = a.node_id AND a.start_date BETWEEN b.start_date AND b.end_date) AS n
+      FROM (SELECT DISTINCT region_id, node_id, start_date FROM s) a)
+SELECT region_id, node_id, MAX(n) AS peak_customers, arg_max(day, (n, -epoch(day))) AS peak_date FROM d GROUP BY 1, 2"""
+
+BANKING_STATEMENTS_SQL = """WITH t AS (SELECT customer_id, txn_date, CASE WHEN txn_type = 'deposit' THEN COALESCE(txn_amount, 0) ELSE 0 END AS i,
+  CASE WHEN txn_type = 'deposit' THEN 0 ELSE COALESCE(txn_amount, 0) END AS o FROM customer_transactions),
+c AS (SELECT customer_id, date_trunc('month', MIN(txn_date)) AS a, (SELECT last_day(MAX(txn_date)) FROM t) AS b FROM t GROUP BY 1),
+d AS (SELECT customer_id, CAST(UNNEST(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM c),
+s AS (SELECT customer_id, txn_date AS day, SUM(i) AS i, SUM(o) AS o FROM t GROUP BY 1, 2),
+r AS (SELECT customer_id, day, COALESCE(i, 0) AS i, COALESCE(o, 0) AS o, SUM(COALESCE(i, 0) - COALESCE(o, 0)) OVER (PARTITION BY customer_id ORDER BY day) AS balance
+      FROM d LEFT JOIN s USING (customer_id, day))
+SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(arg_min(balance - i + o, day) AS BIGINT) AS opening_balance, CAST(SUM(i) AS BIGINT) AS money_in,
+  CAST(SUM(o) AS BIGINT) AS money_out, CAST(arg_max(balance, day) AS BIGINT) AS closing_balance, AVG(balance) AS average_balance, CAST(MIN(balance) AS BIGINT) AS lowest_balance,
+  CAST(COUNT(*) FILTER (balance < 0) AS INTEGER) AS days_overdrawn FROM r GROUP BY 1, 2"""

@@ -250,6 +250,55 @@ def cohort_retention(subs: DataFrame) -> DataFrame:
         n.cast("bigint").alias("paying_customers"), pct(n, F.col("customers")).alias("retention_percentage"))
 
 
+def survival(subs: DataFrame) -> DataFrame:
+    """Share of customers still subscribed after any number of days (the product-limit estimate).
+
+    A customer's time runs from their first start to their first churn or, if they never churned, to the last
+    start date in the data: until then they count as at risk and after it they count for nothing, instead of as
+    loyal or lost. Customers are reduced to one row per number of days before anything is ordered.
+    """
+    d = distinct_starts(subs)
+    last_day = d.agg(F.max("start_date")).scalar()
+    per = d.groupBy("customer_id").agg(F.min("start_date").alias("first"),
+                                       F.min(F.when(F.col("plan_id") == CHURN, F.col("start_date"))).alias("churn"))
+    ended = per.groupBy(F.datediff(F.coalesce("churn", last_day), "first").alias("days")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count("churn").alias("churned"))
+    still = Window.orderBy(F.col("days").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    risk = ended.select("days", F.sum("customers").over(still).alias("at_risk"), "churned").filter("churned > 0")
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return risk.select("days", "at_risk", "churned", F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far).alias("survival"))
+
+
+def revenue_bridge(subs: DataFrame) -> DataFrame:
+    """Per month, how the yearly revenue of all running plans moved from one month's end to the next.
+
+    A customer who pays again after paying nothing is ``regained`` if they ever paid at a month's end, else
+    ``gained``. Only months in which a customer's plan changed make rows, and months without any change are
+    filled in at the end.
+    """
+    yearly = F.lit(0).cast("decimal(38,2)")
+    for plan, price in PLAN_PRICES.items():
+        charges = 1 if plan == ANNUAL else 12
+        yearly = F.when(F.col("plan_id") == plan, F.lit(price).cast("decimal(10,2)") * charges).otherwise(yearly)
+    month = F.trunc("start_date", "month")
+    ends = distinct_starts(subs).groupBy("customer_id", month.alias("month")).agg(
+        F.max_by("plan_id", F.struct("start_date", "plan_id")).alias("plan_id")).withColumn("now", yearly.cast("decimal(38,2)"))
+    before = Window.partitionBy("customer_id").orderBy("month")
+    ends = ends.withColumns({"was": F.coalesce(F.lag("now").over(before), F.lit(0)),
+                             "most": F.max("now").over(before.rowsBetween(Window.unboundedPreceding, -1))})
+    now, was, ever = F.col("now"), F.col("was"), F.coalesce(F.col("most") > 0, F.lit(False))
+    kinds = {"gained": (was == 0) & (now > 0) & ~ever, "regained": (was == 0) & (now > 0) & ever,
+             "expansion": (was > 0) & (now > was), "contraction": (now > 0) & (now < was), "lost": (was > 0) & (now == 0)}
+    moved = ends.groupBy("month").agg(*(F.sum(F.when(test, F.abs(now - was))).alias(name) for name, test in kinds.items()))
+    span = subs.agg(F.min(month).alias("a"), F.max(month).alias("b")).filter("a IS NOT NULL")
+    months = span.select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)")
+    rows = months.join(moved, "month", "left").select("month", *(amount(c).alias(c) for c in kinds))
+    change = F.expr("gained + regained + expansion - contraction - lost")
+    closing = F.sum(change).over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select("month", (closing - change).cast("decimal(38,2)").alias("opening"), *kinds, closing.cast("decimal(38,2)").alias("closing"))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _subs(spark, root):
@@ -320,6 +369,17 @@ def subscriptions_cohort_retention(spark, root):
     return cohort_retention(_subs(spark, root))
 
 
+def subscriptions_survival(spark, root):
+    return survival(_subs(spark, root))
+
+
+def subscriptions_revenue_bridge(spark, root):
+    """Builds the monthly revenue bridge and stores it as the current table, in place of an earlier one."""
+    from tallyho.session import shared_dir
+    from tallyho.sources import store_and_read
+    return store_and_read(revenue_bridge(_subs(spark, root)), f"{shared_dir(spark)}/tables", "subscriptions_revenue_bridge")
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _DISTINCT = "WITH s AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions)"
@@ -416,3 +476,20 @@ g AS (SELECT c.customer_id, c.cohort_month, m.month, (SELECT arg_max(plan_id, (s
 SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, CAST(COUNT(*) AS BIGINT) AS cohort_customers,
        CAST(COUNT(*) FILTER (plan_id IN (1, 2, 3)) AS BIGINT) AS paying_customers,
        100.0::DOUBLE * COUNT(*) FILTER (plan_id IN (1, 2, 3)) / COUNT(*) AS retention_percentage FROM g GROUP BY cohort_month, month"""
+
+SUBSCRIPTIONS_SURVIVAL_SQL = _DISTINCT + """,
+c AS (SELECT customer_id, MIN(start_date) AS first, MIN(start_date) FILTER (plan_id = 4) AS churn FROM s GROUP BY 1),
+t AS (SELECT CAST(COALESCE(churn, (SELECT MAX(start_date) FROM s)) - first AS INTEGER) AS days, churn IS NOT NULL AS gone FROM c),
+r AS (SELECT days, (SELECT COUNT(*) FROM t u WHERE u.days >= t.days) AS at_risk, COUNT(*) FILTER (gone) AS churned FROM t GROUP BY days HAVING COUNT(*) FILTER (gone) > 0)
+SELECT days, at_risk, churned, PRODUCT(1 - churned / at_risk::DOUBLE) OVER (ORDER BY days) AS survival FROM r"""
+
+SUBSCRIPTIONS_REVENUE_BRIDGE_SQL = _DISTINCT + """,
+m AS (SELECT CAST(UNNEST(generate_series((SELECT date_trunc('month', MIN(start_date)) FROM s) - INTERVAL 1 MONTH, (SELECT MAX(start_date) FROM s), INTERVAL 1 MONTH)) AS DATE) AS month),
+e AS (SELECT c.customer_id, m.month, COALESCE((SELECT CASE arg_max(plan_id, (start_date, plan_id)) WHEN 1 THEN 118.80 WHEN 2 THEN 238.80 WHEN 3 THEN 199.00 ELSE 0 END
+      FROM s WHERE s.customer_id = c.customer_id AND s.start_date < m.month + INTERVAL 1 MONTH), 0) AS now FROM (SELECT DISTINCT customer_id FROM s) c, m),
+w AS (SELECT *, LAG(now) OVER v AS was, COALESCE(MAX(now) OVER (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS ever
+      FROM e WINDOW v AS (PARTITION BY customer_id ORDER BY month))
+SELECT month, CAST(SUM(was) AS DECIMAL(38,2)) AS opening, CAST(SUM(CASE WHEN was = 0 AND now > 0 AND NOT ever THEN now ELSE 0 END) AS DECIMAL(38,2)) AS gained,
+  CAST(SUM(CASE WHEN was = 0 AND now > 0 AND ever THEN now ELSE 0 END) AS DECIMAL(38,2)) AS regained, CAST(SUM(CASE WHEN was > 0 AND now > was THEN now - was ELSE 0 END) AS DECIMAL(38,2)) AS expansion,
+  CAST(SUM(CASE WHEN now > 0 AND now < was THEN was - now ELSE 0 END) AS DECIMAL(38,2)) AS contraction, CAST(SUM(CASE WHEN was > 0 AND now = 0 THEN was ELSE 0 END) AS DECIMAL(38,2)) AS lost,
+  CAST(SUM(now) AS DECIMAL(38,2)) AS closing FROM w WHERE was IS NOT NULL GROUP BY month"""
