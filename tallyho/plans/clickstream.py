@@ -16,8 +16,10 @@ shuffle; per-visit facts are computed from rows already reduced to one per (visi
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from tallyho.operators.topk import top_k
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 CHECKOUT_PAGE = 12
+# Sketches of users keep 2 to this power of them, which puts counts within 1% or so.
+SKETCH_BITS = 14
 
 # Marketing campaigns: name, start, end. A visit belongs to the campaign whose open interval
 # (start, end) strictly contains its first event.
@@ -333,6 +337,89 @@ def click_attribution(events: DataFrame, users: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("purchases"), F.count_distinct("user_id").cast("bigint").alias("buyers"), F.avg(hours).alias("avg_hours_to_purchase"))
 
 
+def weekly_user_sketches(events: DataFrame, users: DataFrame) -> DataFrame:
+    """(week, users) per Monday week: a sketch of the users with an event in it, of at most 128 kB whatever their number.
+
+    A cookie's events of a week become one row before they meet the users, so a busy cookie costs as much as any other.
+    """
+    seen = events.filter(F.col("cookie_id").isNotNull()).select("cookie_id", F.to_date(F.date_trunc("week", "event_time")).alias("week")).distinct()
+    cookies = users.select("cookie_id", "user_id").distinct()
+    return seen.join(cookies, "cookie_id").groupBy("week").agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+
+
+def returning_users(sketches: DataFrame) -> DataFrame:
+    """For every two weeks of ``weekly_user_sketches``, the users of each and those of both, within about 1%.
+
+    Only the sketches are read. Every week asks for all later Mondays by date, so the pairs come from an equality join.
+    """
+    last = sketches.agg(F.max("week")).scalar()
+    first = sketches.select(F.col("week").alias("week_1"), F.col("users").alias("one"), last.alias("last")).filter("week_1 < last")
+    first = first.select("week_1", "one", F.explode(F.expr("sequence(week_1 + interval 7 days, last, interval 7 days)")).alias("week_2"))
+    both = first.join(sketches.select(F.col("week").alias("week_2"), F.col("users").alias("two")), "week_2")
+    count = F.theta_sketch_estimate
+    return both.select("week_1", "week_2", count("one").alias("users_1"), count("two").alias("users_2"), count(F.theta_intersection("one", "two")).alias("returning"))
+
+
+def campaign_steps(events: DataFrame, users: DataFrame) -> DataFrame:
+    """(origin, target, steps): how often users went from one campaign's ad click to the next, to a purchase or away.
+
+    ``origin`` is NULL where a journey begins and ``target`` where it ends, with ``bought`` telling how. A journey is a
+    user's ad clicks inside campaigns since their last purchase. Neighbours are looked for within a day first and then
+    on the nearest other day, so that no task orders all events of a user.
+    """
+    chosen = events.filter(F.col("event_type").isin(PURCHASE, CLICK)).dropDuplicates()
+    chosen = chosen.withColumn("campaign", F.when(_is(CLICK), campaign_of(F.col("event_time")))).filter(_is(PURCHASE) | F.col("campaign").isNotNull())
+    mine = chosen.join(users.select("cookie_id", "user_id").dropDuplicates(), "cookie_id").select(
+        "user_id", "event_time", F.to_date("event_time").alias("day"), F.struct(_is(PURCHASE).alias("bought"), "campaign").alias("what"))
+    in_day = Window.partitionBy("user_id", "day").orderBy("event_time", "what.bought", "what.campaign")
+    placed = mine.select("user_id", "day", "what", F.lag("what").over(in_day).alias("before"), F.lead("what").over(in_day).alias("after"))
+    order = F.struct("event_time", "what.bought", "what.campaign")
+    days = mine.groupBy("user_id", "day").agg(F.min_by("what", order).alias("first"), F.max_by("what", order).alias("last"))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = days.select("user_id", "day", F.lag("last").over(by_day).alias("earlier"), F.lead("first").over(by_day).alias("later"))
+    found = placed.filter(~F.col("what.bought")).join(days, ["user_id", "day"]).select(
+        "what.campaign", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after"))
+    begins = F.when(F.coalesce(F.col("before.bought"), F.lit(True)), F.struct(F.lit(None).cast("string").alias("origin"), F.col("campaign").alias("target"), F.lit(False).alias("bought")))
+    goes = F.struct(F.col("campaign").alias("origin"), F.col("after.campaign").alias("target"), F.coalesce("after.bought", F.lit(False)).alias("bought"))
+    steps = found.select(F.explode(F.array_compact(F.array(begins, goes))).alias("step")).select("step.*")
+    return steps.groupBy("origin", "target", "bought").agg(F.count(F.lit(1)).alias("steps"))
+
+
+def _reach(steps: dict, campaigns: list[str], without: str | None = None) -> float:
+    """The probability that a journey ends in a purchase when steps into the campaign ``without`` lead nowhere."""
+    state = {c: i + 1 for i, c in enumerate(campaigns)} | {None: 0}
+    moves, bought = np.zeros((len(state), len(state))), np.zeros(len(state))
+    leaving = Counter()
+    for (origin, _, _), n in steps.items():
+        leaving[origin] += n
+    for (origin, target, buys), n in steps.items():
+        if buys:
+            bought[state[origin]] += n / leaving[origin]
+        elif target is not None and target != without:
+            moves[state[origin], state[target]] += n / leaving[origin]
+    return float(np.linalg.solve(np.eye(len(state)) - moves, bought)[0])
+
+
+def campaign_credit(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Credit for purchases, shared among campaigns by how many purchases would be lost without each.
+
+    Users' journeys over ad clicks are a Markov chain with a state per campaign. ``removal_effect`` is the share of
+    purchases that the chain no longer reaches when every step into the campaign is lost, and ``credit`` its share
+    of the journeys that ended in a purchase. The chain is the few counts of ``campaign_steps``.
+    """
+    steps = {(r["origin"], r["target"], r["bought"]): r["steps"] for r in campaign_steps(events, users).collect()}  # campaigns squared at most
+    touches = Counter()
+    for (origin, _, _), n in steps.items():
+        if origin is not None:
+            touches[origin] += n
+    campaigns = sorted(touches)
+    whole = _reach(steps, campaigns)
+    effect = {c: 1 - _reach(steps, campaigns, c) / whole if whole else 0.0 for c in campaigns}
+    journeys, total = sum(n for (_, _, buys), n in steps.items() if buys), sum(effect.values())
+    rows = [(c, touches[c], effect[c], journeys * effect[c] / total if total else 0.0) for c in campaigns]
+    return events.sparkSession.createDataFrame(rows, "campaign string, touches bigint, removal_effect double, credit double")
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _read(spark, root, name):
@@ -426,6 +513,16 @@ def clickstream_click_attribution(spark, root):
     return click_attribution(_read(spark, root, "page_events"), _read(spark, root, "users"))
 
 
+def clickstream_returning_users(spark, root):
+    """Stores one sketch of users per week and answers every pair of weeks from the stored sketches."""
+    sketches = _store(spark, weekly_user_sketches(_read(spark, root, "page_events"), _read(spark, root, "users")), "clickstream_weekly_users")
+    return returning_users(sketches)
+
+
+def clickstream_campaign_credit(spark, root):
+    return campaign_credit(_read(spark, root, "page_events"), _read(spark, root, "users"))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _DEDUP = """e AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY visit_id, sequence_number) AS rn
@@ -531,3 +628,9 @@ SELECT click IS NOT NULL AS clicked, """ + "CASE " + " ".join(
     "WHEN click > TIMESTAMP '{}' AND click < TIMESTAMP '{}' THEN '{}'".format(a, b, n.replace("'", "''")) for n, a, b in CAMPAIGNS) + """ END AS campaign,
   CAST(COUNT(*) AS BIGINT) AS purchases, CAST(COUNT(DISTINCT user_id) AS BIGINT) AS buyers,
   AVG(date_diff('microsecond', click, event_time) / 3.6e9::DOUBLE) AS avg_hours_to_purchase FROM p GROUP BY 1, 2"""
+
+# Exact, as the sketches are while a week has fewer users than they keep.
+CLICKSTREAM_RETURNING_USERS_SQL = """WITH w AS (SELECT DISTINCT CAST(date_trunc('week', event_time) AS DATE) AS week, user_id FROM page_events JOIN users USING (cookie_id)),
+n AS (SELECT week, COUNT(*) AS users FROM w GROUP BY 1)
+SELECT a.week AS week_1, b.week AS week_2, a.users AS users_1, b.users AS users_2,
+  (SELECT COUNT(*) FROM w x JOIN w y USING (user_id) WHERE x.week = a.week AND y.week = b.week) AS returning FROM n a JOIN n b ON a.week < b.week"""

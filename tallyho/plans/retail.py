@@ -16,6 +16,8 @@ broadcasts when its measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from tallyho.functions import money, pct, round_half_up
 from tallyho.operators.combos import top_triple
 from tallyho.operators.topk import leaders_per_group, top_k
 
+# Weeks of past sales that a forecast may average.
+FORECAST_SPANS = (4, 8, 13, 26)
+
 
 def with_money(lines: DataFrame) -> DataFrame:
     """Adds net_cents and disc_cents (bigint hundredths) to each line."""
@@ -305,6 +310,30 @@ def product_affinity(lines: DataFrame, details: DataFrame) -> DataFrame:
         pct(F.col("together"), F.col("n1")).alias("confidence_1_2"), pct(F.col("together"), F.col("n2")).alias("confidence_2_1"), lift.alias("lift"))
 
 
+def demand_forecast(lines: DataFrame, details: DataFrame, from_date: date, weeks: int = 4) -> DataFrame:
+    """Units of every catalogued product forecast for each of the ``weeks`` from the Monday ``from_date`` on, beside those sold.
+
+    The forecast is a product's mean weekly units over its latest weeks. How many weeks is learned from the past: of
+    ``FORECAST_SPANS``, the span that would have forecast the ``weeks`` before ``from_date`` best. Lines from ``from_date``
+    on never enter a forecast. Lines are reduced to one row per product and week first.
+    """
+    week = F.floor(F.datediff(F.to_date("start_txn_time"), F.lit(from_date)) / 7).cast("int")
+    sold = lines.select(F.col("prod_id").alias("product_id"), week.alias("week"), "qty").filter(F.col("week").between(-weeks - max(FORECAST_SPANS), weeks - 1))
+    sold = sold.groupBy("product_id", "week").agg(F.sum("qty").alias("units"))
+    units = lambda first, last: F.coalesce(F.sum(F.when(F.col("week").between(first, last), F.col("units"))), F.lit(0))
+    single = {w: f"w{w + weeks}" for w in range(-weeks, weeks)}
+    sums = {span: (units(-span, -1) / span, units(-weeks - span, -weeks - 1) / span) for span in FORECAST_SPANS}
+    per = details.select("product_id").join(sold, "product_id", "left").groupBy("product_id").agg(
+        *(units(w, w).alias(name) for w, name in single.items()),
+        *(c.alias(f"{kind}{span}") for span, pair in sums.items() for kind, c in zip(("next", "past"), pair)))
+    missed = {span: sum(F.abs(F.col(f"past{span}") - F.col(single[w])) for w in range(-weeks, 0)) for span in FORECAST_SPANS}
+    errors = per.agg(*(F.sum(e).alias(str(span)) for span, e in missed.items())).first()
+    span = min(FORECAST_SPANS, key=lambda s: (errors[str(s)] or 0, s))
+    rows = F.array(*(F.struct(F.lit(from_date + timedelta(7 * w)).alias("week_start"), F.greatest(F.col(f"next{span}"), F.lit(0.0)).alias("forecast_units"),
+                              F.col(single[w]).cast("bigint").alias("actual_units")) for w in range(weeks)))
+    return per.select("product_id", F.inline(rows))
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _inputs(spark, root):
@@ -397,6 +426,11 @@ def retail_product_affinity(spark, root):
     return product_affinity(*_inputs(spark, root))
 
 
+def retail_demand_forecast(spark, root):
+    from tallyho.sources import read_table
+    return demand_forecast(read_table(spark, root, "basket_lines"), read_table(spark, root, "product_details"), date(2022, 1, 3))
+
+
 # ------------------------------------ the same results as SQL (DuckDB dialect), for the tests
 
 _LINE_MONEY = """

@@ -189,3 +189,24 @@ def impact_by_year(weekly: DataFrame, pivot: date = date(2020, 6, 15), first_wee
     diff = F.col("after_sales") - F.col("before_sales")
     return per.select("calendar_year", "before_sales", "after_sales", diff.alias("sales_diff"),
                       pct(diff, F.col("before_sales")).alias("diff_percentage"))
+
+
+def level_shift(weekly: DataFrame) -> DataFrame:
+    """Per region, the week from which its weekly sales moved to another level, with the mean before and after.
+
+    Every week is tried as the start of the later part; the one chosen leaves the least squared distance to the two
+    means. That is where the means lie furthest apart, weighed by the weeks on either side, which running sums tell.
+    """
+    weeks = weekly.filter(F.col("sales").isNotNull()).groupBy("region", "week_date").agg(F.sum("sales").alias("s"))
+    of = Window.partitionBy("region")
+    past = of.orderBy("week_date").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = weeks.select("region", "week_date", F.count("s").over(past).alias("n1"), F.sum("s").over(past).alias("s1"),
+                        F.count("s").over(of).alias("n"), F.sum("s").over(of).alias("total")).filter("n1 > 0")
+    cuts = cuts.withColumns({"n2": F.col("n") - F.col("n1"), "s2": F.col("total") - F.col("s1")})
+    whole = lambda c: F.col(c).cast("decimal(28,0)")
+    apart = (whole("s2") * F.col("n1") - whole("s1") * F.col("n2")).cast("double")  # exact but for the last step
+    gain = apart * apart / (F.col("n1") * F.col("n2"))
+    best = cuts.groupBy("region").agg(F.max(F.struct(gain.alias("gain"), (-F.unix_date("week_date")).alias("day"), "n1", "s1", "n2", "s2")).alias("cut"))
+    before, after = F.col("cut.s1") / F.col("cut.n1"), F.col("cut.s2") / F.col("cut.n2")
+    return best.select("region", F.date_from_unix_date(-F.col("cut.day")).alias("shift_week"), before.alias("avg_before"), after.alias("avg_after"),
+                       pct(after - before, before).alias("change_percentage"))

@@ -11,6 +11,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.types import _parse_datatype_string
 
 from tallyho.plans.banking import BANKING_CLOSING_BALANCE_SQL
@@ -130,14 +131,34 @@ def test_a_second_cookie_of_a_visit_can_arrive_later(spark, tmp_path):
     assert got == {("v1", 7): (at(1), 4, 2, 1, "Salmon, Tuna"), ("v1", 8): (at(5), 1, 0, 0, None), ("v2", 8): (at(9), 1, 0, 0, None)}
 
 
-def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path):
-    from tallyho.streaming.store import SHARDS
+def test_a_batch_reads_only_the_folders_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyho.streaming.store.FOLDER_ROWS", 50)
     schema = _parse_datatype_string("k bigint, v bigint")
     store = BatchStore(spark, str(tmp_path), "t", ["k"])
-    store.write(spark.range(500).selectExpr("id AS k", "id AS v"), 0)
-    one = store.touched(spark.createDataFrame([(42, 0)], "k bigint, v bigint"), schema)
-    assert [tuple(r) for r in one.collect()] == [(42, 42)]
-    scanned = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in scanned and "_shard" in scanned.split("PartitionFilters", 1)[1].split("]", 1)[0]
-    folders = {f.rsplit("/", 2)[1] for f in store.history(schema).inputFiles()}
-    assert len(folders) == SHARDS
+    store.write(spark.range(3_000).selectExpr("id AS k", "id AS v"), 0)
+    store.compact(schema)
+    store.write(spark.createDataFrame([(42, 1), (7_000, 2)], schema), 1)
+    asked = spark.createDataFrame([(k, 0) for k in (42, 43, 7_000, 9_999)], schema)
+    assert sorted(tuple(r) for r in store.touched(asked, schema).collect()) == [(42, 1), (43, 43), (7_000, 2)]
+    folders = lambda rows: {f.rsplit("/", 2)[1] for f in rows.inputFiles() if "_shard" in f}
+    assert len(folders(store.history(schema))) == 61
+    plan = store.near(asked.select("k"), schema)
+    assert plan.count() < 400
+    assert "_shard" in plan._jdf.queryExecution().executedPlan().toString().split("PartitionFilters", 1)[1].split("]", 1)[0]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_sessions_take_late_and_repeated_events_and_survive_a_stop(spark, data_root, tmp_path, table_set):
+    from tallyho.streaming.sessions import CLICKSTREAM_USER_SESSIONS_SQL, current_sessions, start_user_sessions
+    root = os.path.join(data_root, table_set)
+    raw = pq.read_table(os.path.join(root, "page_events.parquet"))
+    users = read_table(spark, root, "users")
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    # Every third event comes late, so many stored sessions grow or are joined.
+    _add_file(src, "a", _take(raw, [i % 3 > 0 and i % 2 > 0 for i in range(raw.num_rows)]))
+    _add_file(src, "b", _take(raw, [i % 3 > 0 and i % 2 == 0 for i in range(raw.num_rows)]))
+    start_user_sessions(spark, src, users, state, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    _add_file(src, "c", _take(raw, [i % 3 == 0 for i in range(raw.num_rows)]))
+    _add_file(src, "d", raw.slice(0, 400))
+    start_user_sessions(spark, src, users, state, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert compare_rows(current_sessions(spark, state), duck_connect(root).sql(CLICKSTREAM_USER_SESSIONS_SQL)) is None
