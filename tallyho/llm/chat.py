@@ -18,8 +18,6 @@ from tallyho.llm.columns import record
 BUDGET = 2048
 HISTORY = 256
 END = "<|end|>"
-#: Tokens that a turn's marks count for.
-MARK_TOKENS = 4
 TURN = "struct<n: int, role: string, text: string, tokens: bigint>"
 
 
@@ -31,28 +29,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<~(~*+)\|", r"<$1|")
 
 
-def token_estimate(text: Column) -> Column:
-    """Tokens of a text, taken as one per three bytes."""
-    return F.ceil(F.octet_length(text) / 3)
-
-
 def _written(turn: Column) -> Column:
     return F.concat(F.lit("<|"), F.replace(turn["role"], F.lit("|"), F.lit("|~")), F.lit("|>"), escape(turn["text"]), F.lit(END))
 
 
-def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens=token_estimate) -> DataFrame:
+def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """(conv_id, window, text, repeated, loss) from ``conversations`` (conv_id, turn, role, text).
 
     ``repeated`` counts the turns at the start of ``text`` that an earlier window had; ``loss`` lists the
     assistant texts to learn from as (start, stop) in code points. A window's turns take at most
     ``budget`` tokens, and those it repeats beside the system turn at most ``history``; a turn that is
-    too long for that stands whole in a window of its own. A conversation has a system turn if its first
+    too long for that stands whole in a window of its own. ``tokens`` names a column with each turn's tokens as it is
+    written, marks included; without one its UTF-8 bytes count, which no byte-level tokenizer exceeds. A conversation has a system turn if its first
     turn has that role. Turns are in order of ``turn``, then role and text, nulls first; null roles and
     texts are empty. Repeated rows are turns of their own; rows without conv_id form one conversation.
     """
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
-    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    turns = turns.withColumn("tokens", (tokens(F.col("text")) + MARK_TOKENS).cast("bigint"))
+    size = F.col(tokens) if tokens else F.octet_length(_written({"role": role, "text": text}))
+    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"), size.cast("bigint").alias("tokens"))
     of = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = of.rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumns({"n": F.row_number().over(of), "system": F.first(F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)).over(so_far)})

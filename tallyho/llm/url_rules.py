@@ -58,8 +58,9 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFram
     best = met.groupBy("url").agg(F.max_by(F.struct("rule", "verdict"), order).alias("found"))
 
     kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    return urls.select(*kept).join(best, "url", "left").select(
-        *kept, host.alias("host"), path.alias("path"), F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
+    rows = urls.select(F.struct(*kept).alias("row"), "url")  # names in the row cannot clash with those of the answer
+    return rows.join(best, "url", "left").select(
+        "row.*", host.alias("host"), path.alias("path"), F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,32 @@ def test_longest_match_and_its_place(spark):
     assert [tuple(s) for s in found.spans] == [(2, 21)]
 
 
+def test_a_match_ends_where_text_and_item_part(spark):
+    middle = " ".join(f"p{i}" for i in range(9))
+    docs = spark.createDataFrame([(1, f"a {middle} d")], "doc_id bigint, text string")
+    found = benchmark_overlap(docs, spark.createDataFrame([(7, f"a {middle} b x y c {middle} d")], "item_id bigint, text string")).first().overlap
+    assert [m.n_words for m in found.matches] == [10] and found.n_hit == 11
+
+
+def test_longest_matches_equal_a_comparison_of_all_places(spark):
+    draw = np.random.default_rng(6)
+    say = lambda n: draw.choice(["a", "b", "c"], n).tolist()
+    items, texts = [say(int(n)) for n in draw.integers(4, 40, 10)], [say(int(n)) for n in draw.integers(0, 80, 30)]
+
+    def longest(text, item):
+        best, run = 0, [0] * (len(item) + 1)
+        for word in text:
+            run = [0] + [run[i] + 1 if word == w else 0 for i, w in enumerate(item)]
+            best = max(best, *run)
+        return best
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    for r in benchmark_overlap(docs, bench, window=4).select("row.doc_id", "overlap.matches").collect():
+        expected = {str(i): n for i, item in enumerate(items) if (n := longest(texts[r.doc_id], item)) >= 4}
+        assert {m.item_id: m.n_words for m in r.matches} == expected
+
+
 def test_affected_documents_go_and_columns_stay(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     rows = [(1, "x " + passage.upper(), 5), (2, None, 6), (None, "one two three", None), (3, "fine", 7)]

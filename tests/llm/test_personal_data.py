@@ -2,11 +2,12 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyho.llm.personal_data import KINDS, SpanModel, redacted, verified_spans, with_spans
+from tallyho.llm.personal_data import KINDS, PIECE_CHARS, SpanModel, in_pieces, redacted, spans_of, verified_spans, with_spans
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -52,7 +53,7 @@ def test_very_long_runs_take_linear_time(spark):
 
 def test_loose_formats_are_added_and_plain_numbers_are_not(spark, model):
     lines = ["please call 555-867-5309 today", "my phone: 020 7946 0111", "sold 12345678 units in 2023", "from 1998 - 2003 we grew", "mail a.b@c.org"]
-    rows = with_spans(spark.createDataFrame([(t,) for t in lines], "text string"), model).select("text", "spans", "verified").collect()
+    rows = with_spans(spark.createDataFrame([(t,) for t in lines], "text string"), model).select("row.text", spans_of("parts", "spans").alias("spans"), spans_of("parts", "verified").alias("verified")).collect()
     found = {r.text: [r.text[s.start:s.stop] for s in r.spans] for r in rows}
     assert found[lines[0]] == ["555-867-5309"] and found[lines[1]] == ["020 7946 0111"] and found[lines[4]] == ["a.b@c.org"]
     assert found[lines[2]] == found[lines[3]] == []
@@ -69,8 +70,43 @@ def strict_lines(n):
 def added_to(spark, lines, text, **options):
     """What a model of ``lines`` adds in ``text``, and the threshold."""
     model = SpanModel(spark.createDataFrame([(t,) for t in lines], "text string"), **options)
-    row = spark.createDataFrame([(text,)], "text string").select(model.added(F.col("text"), verified_spans(F.col("text"))).alias("spans")).first()
-    return [s.text for s in row.spans], model.threshold
+    row = with_spans(spark.createDataFrame([(text,)], "text string"), model).select(spans_of("parts", "spans").alias("spans"), spans_of("parts", "verified").alias("verified")).first()
+    return [s.text for s in row.spans if s not in row.verified], model.threshold
+
+
+def test_pieces_of_long_texts_hold_what_whole_texts_do(spark):
+    draw = random.Random(2)
+    # Made-up contact lists: some without any line break, one without words.
+    bits = ["a.b@c.org", "+49 30 1234567", "10.2.3.4", "4111 1111 1111 1111", "and", "mail", "jane (at) example (dot) org", "雨", "x,y", "555-123-4567", "\n", "-", "1"]
+    texts = [" ".join(draw.choices(bits[:n], k=1_500)) for n in (13, 13, 10, 6, 3)] + ["雨".join(draw.choices(bits, k=900))]
+    rows = in_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).select("row.doc_id", "parts.body", spans_of("parts", "verified").alias("s")).collect()
+    for r in rows:
+        assert "".join(r.body) == texts[r.doc_id]
+        assert [(KINDS[s.kind], s.start, s.stop) for s in r.s] == plain(texts[r.doc_id])
+    assert all(len(r.body) > 3 and max(map(len, r.body)) < PIECE_CHARS + 500 for r in rows if r.doc_id < 4)
+
+
+def test_time_grows_with_the_text(spark, model):
+    def seconds(n):
+        table = spark.createDataFrame([(" or ".join(["u1@h.co", "+49 30 1234567"] * n),)], "text string")
+        begin = time.perf_counter()
+        assert with_spans(table, model).select(F.size(spans_of("parts", "spans"))).first()[0] == 2 * n
+        return time.perf_counter() - begin
+
+    seconds(1_000)
+    assert seconds(16_000) < 10 * max(seconds(4_000), 0.3)  # 16 times as long if it grew with the square
+
+
+def test_precision_and_recall_on_formats_the_trees_have_not_seen(spark, model):
+    # All made up for the test.
+    personal = ["ring 555 867 5309 after six", "office 0511 4455667, room 3", "my number is (212) 555-0187", "write to anna (at) firm.example (dot) com", "fax: 040/33 44 55 66",
+                "call 1-888-555-0123 for help", "contact support [at] tool.example", "mobile 07700 900 123", "card 6011 1111 1111 1117", "phone 030 99 88 77 66"]
+    other = ["built in 2019-11-12 08 am", "from 1871 - 1918 and on", "a sum of 98765432 coins", "row 11 22 33 44 55 66", "item no. 5521-8874-1200 is new", "costs $45.000.000 in all",
+             "ISBN 978-0-14-312854-0 here", "version 11.0.22631.3007 came", "at 48.137154 11.576124 we met", "id=1234567812345678 failed"]
+    rows = with_spans(spark.createDataFrame([(t,) for t in personal + other], "text string"), model).select("row.text", F.size(spans_of("parts", "spans")).alias("n")).collect()
+    found = {r.text for r in rows if r.n}
+    right = len(found & set(personal))
+    assert right >= 8 and right >= 0.8 * len(found)
 
 
 def test_loose_formats_are_added_however_many_the_corpus_has(spark):

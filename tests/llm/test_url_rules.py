@@ -22,8 +22,10 @@ URLS = [None, "", "no scheme", "http://a.org", "http://A.Org/", "https://example
 
 def test_verdicts_equal_a_loop_over_the_rules(spark):
     rules = [*RULES, ("b.c.com", "/d", "allow"), ("c.com", "/de/?", "block")]
-    urls = spark.createDataFrame([(i, u, "old") for i, u in enumerate([*URLS, URLS[4]])], "page_id int, url string, rule string")
-    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge(urls, spark.createDataFrame(rules, RULE)).collect()}
+    urls = spark.createDataFrame([(i, u, "old", "x", 1) for i, u in enumerate([*URLS, URLS[4]])], "page_id int, url string, rule string, found string, row int")
+    judged = judge(urls, spark.createDataFrame(rules, RULE))
+    assert judged.columns == ["page_id", "url", "found", "row", "host", "path", "rule", "verdict"]
+    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()}
     assert found == {i: loop(u, rules) for i, u in enumerate([*URLS, URLS[4]])}
 
 
