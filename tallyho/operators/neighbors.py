@@ -31,11 +31,11 @@ def most_similar(owned: DataFrame, owner: str, item: str, places: int = 5, popul
     # Owners: how many items they have, and which popular ones.
     owners = rows.groupBy("id").agg(F.count(F.lit(1)).alias("size"), F.sort_array(F.collect_list(F.when(F.col("popular"), F.col("item")))).alias("wide")).checkpoint()
 
-    rare = rows.where(F.col("popular").isNull()).select("id", "item")
-    a, b = rare.select("item", F.col("id").alias("a")), rare.select("item", F.col("id").alias("b"))
-    pairs = a.join(b, "item").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-    of = lambda side: owners.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("wide").alias(f"wide_{side}"))
-    pairs = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("common", F.col("common") + F.size(F.array_intersect("wide_a", "wide_b")))
+    # The pairs bring their owners' sizes and popular items along, so they are dealt out once only.
+    rare = rows.where(F.col("popular").isNull()).select("id", "item").join(owners, "id")
+    side = lambda name: rare.select("item", F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("wide").alias(f"wide_{name}"))
+    pairs = side("a").join(side("b"), "item").where("a < b").groupBy("a", "b", "size_a", "size_b", "wide_a", "wide_b").agg(F.count(F.lit(1)).alias("common"))
+    pairs = pairs.withColumn("common", F.col("common") + F.size(F.array_intersect("wide_a", "wide_b")))
     ways = F.array(*(F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
     near = pairs.select(F.explode(ways).alias("way"), "common", _share(F.col("common"), F.col("size_a"), F.col("size_b")).alias("similarity"))
     near = _best(near.select("way.*", "common", "similarity"), ["id"], places)
