@@ -42,5 +42,9 @@ def byte_ranges(files: DataFrame, size: int) -> DataFrame:
     """(path, length, start, stop): the ``files`` (path, length) cut into ranges of ``size`` bytes, each in a partition of its own while there are few."""
     ranges = files.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(size).cast("bigint"))).alias("start"))
     ranges = ranges.withColumn("stop", F.least(F.col("start") + size, "length"))
-    count = files.agg(F.sum(F.ceil(F.col("length") / size))).first()[0] or 1
-    return ranges.repartition(min(int(count), MOST_PARTITIONS), "path", "start")
+    return spread(ranges)
+
+
+def spread(ranges: DataFrame) -> DataFrame:
+    """``ranges`` (path, start, ...) dealt to partitions, each to one of its own while there are few. Counts them first."""
+    return ranges.repartition(min(ranges.count() or 1, MOST_PARTITIONS), "path", "start")

@@ -4,6 +4,9 @@ A gzipped WARC file is a chain of gzip members, one per record, without an index
 every task a byte range. The task looks for the magic number of a gzip member, takes it for one only
 if it decodes to the start of a WARC record, and reads all records that start inside its range, the
 last one to its end. So one huge file is read by as many tasks as a folder of small ones.
+
+A crawl also stores archives it found, and a range can start in the middle of one. A first pass
+therefore notes how far the records of each range reach, and the second starts behind those of earlier ranges.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyho.llm.files import byte_ranges, new_file, open_store
+from tallyho.llm.files import byte_ranges, new_file, open_store, spread
 from tallyho.session import shared_dir
 from tallyho.sources.tables import new_run_id, table_path
 
@@ -125,6 +128,39 @@ def _member(part: _Range, offset: int) -> tuple[bytes, int] | None:
     return b"".join(out), at - len(unpack.unused_data)
 
 
+def _members(r: dict) -> Iterator[tuple[int, bytes, int]]:
+    """Offset, decoded record and end of each record that starts in range ``r`` (path, length, start, stop)."""
+    store, path = open_store(r["path"])
+    with store.open_input_file(path) as file:
+        part, at = _Range(file, r["start"], r["stop"], r["length"]), r["start"]
+        while 0 <= (at := part.data.find(MAGIC, at - r["start"])) and (at := at + r["start"]) < r["stop"]:
+            if found := _member(part, at):
+                yield at, *found
+                at = found[1]
+            else:
+                at += 1
+
+
+def record_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """(path, length, start, stop): ``files`` cut into ranges that start outside the records of earlier ranges.
+
+    What lies inside a record ends with it, so the farthest end of all earlier ranges is that of a real record,
+    even if some of them started in a stored archive.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = [max((end for _, _, end in _members(r)), default=0) for r in batch.to_pylist()]
+            yield batch.append_column("reach", pa.array(ends, pa.int64()))
+
+    shared_dir(files.sparkSession)
+    ranges = byte_ranges(files, range_bytes).select("path", "length", "start", "stop")
+    measured = ranges.mapInArrow(measure, "path string, length bigint, start bigint, stop bigint, reach bigint")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("start", F.max("reach").over(earlier))
+    return spread(measured.select("path", "length", start.alias("start"), "stop").where("start < stop").checkpoint())
+
+
 def _parse(record: bytes, payloads: bool) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
@@ -146,28 +182,22 @@ def read_archives(files: DataFrame, payloads: bool = True, range_bytes: int = RA
 
     Digest (bare base32 SHA-1) and length are those of the stored payload; for revisit records, whose
     payload is elsewhere, those their headers state. Without ``payloads`` that column is null. Gzip
-    members that hold no WARC record are skipped, and so is a record cut off by the end of its file.
+    members that hold no WARC record are skipped, and so is a record cut off by the end of its file. Records
+    inside another record's payload are part of that payload.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for r in (r for batch in batches for r in batch.to_pylist()):
-            store, path = open_store(r["path"])
-            with store.open_input_file(path) as file:
-                part, at = _Range(file, r["start"], r["stop"], r["length"]), r["start"]
-                while 0 <= (at := part.data.find(MAGIC, at - r["start"])) and (at := at + r["start"]) < r["stop"]:
-                    if (found := _member(part, at)) is None:
-                        at += 1
-                        continue
-                    rows.append({"path": r["path"], "offset": at} | _parse(found[0], payloads))
-                    size += len(found[0]) if payloads else 500
-                    at = found[1]
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _FIELDS)
-                        rows, size = [], 0
+            for at, record, _ in _members(r):
+                rows.append({"path": r["path"], "offset": at} | _parse(record, payloads))
+                size += len(record) if payloads else 500
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _FIELDS)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _FIELDS)
 
-    return byte_ranges(files, range_bytes).select("path", "length", "start", "stop").mapInArrow(read, RECORD)
+    return record_ranges(files, range_bytes).mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -42,6 +42,17 @@ def test_other_members_and_cut_off_records_are_skipped(spark, tmp_path):
         assert read_archives(list_files(spark, str(tmp_path), "*.warc.gz"), range_bytes=size).count() == 2
 
 
+@pytest.mark.parametrize("range_bytes", [50, 700, 5_000, 10**6])
+def test_an_archive_inside_a_payload_is_not_read(spark, tmp_path, monkeypatch, range_bytes):
+    made = lambda i, payload: record_bytes(f"urn:page:{i}", payload, "http://a", None, "2024-01-01T00:00:00Z")
+    inner = b"".join(made(100 + i, b"x" * i) for i in range(30))
+    monkeypatch.setattr("tallyho.llm.warc.COMPRESSION", 0)  # payloads stand in the file as they are
+    twice = made(50, inner + b"between" + inner)
+    (tmp_path / "x.warc.gz").write_bytes(made(1, b"a") + made(2, twice + inner) + made(3, inner) + made(4, b"b") + made(5, inner[:-20]) + made(6, b"c"))
+    files = list_files(spark, str(tmp_path), "*.warc.gz")
+    assert sorted(r.record_id for r in read_archives(files, range_bytes=range_bytes).collect()) == [f"urn:page:{i}" for i in range(1, 7)]
+
+
 def test_empty_table(spark, tmp_path):
     files = write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
     assert files.count() == 0 and read_archives(files).count() == 0
