@@ -167,8 +167,9 @@ class SpanModel:
         of them at most, those first by a hash. The threshold is set on made-up lines that the trees did not learn from.
         """
         features = lambda text, span: F.array(*_features(text, span)).alias("x")
-        rows = in_pieces(documents).select(F.explode("parts").alias("part")).select("part.*").where(F.size("verified") > 0)
-        rows = rows.select("around", "lead", "verified", F.explode(proposed_spans(F.col("body"))).alias("span"))
+        # Before a plain explode Spark filters on its array, which would search every text several times.
+        rows = in_pieces(documents).select(F.explode_outer("parts").alias("part")).select("part.*").where(F.size("verified") > 0)
+        rows = rows.select("around", "lead", "verified", F.explode_outer(proposed_spans(F.col("body"))).alias("span"))
         rows = rows.where(_overlaps(F.col("span"), F.col("verified")))
         found = rows.select(features(F.col("around"), _moved(F.col("span"), F.col("lead")))).distinct().orderBy(F.xxhash64("x"), "x").limit(max_examples)
         lines = documents.sparkSession.createDataFrame(example_lines(), "text string, label int, held_out boolean").coalesce(1)
