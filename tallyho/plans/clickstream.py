@@ -30,6 +30,8 @@ from tallyho.operators.topk import top_k
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
 PAGE_VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 CHECKOUT_PAGE = 12
+# Events that one task removes repeats from, about; its memory grows with them.
+EVENTS_PER_TASK = 250_000
 # Sketches of users keep 2 to this power of them, which puts counts within 1% or so.
 SKETCH_BITS = 14
 
@@ -43,9 +45,14 @@ CAMPAIGNS = [
 
 
 def distinct_events(events: DataFrame, *cols: str) -> DataFrame:
-    """Events with exact repeats removed, keeping only ``cols`` (plus the event key)."""
-    keep = list(dict.fromkeys(["visit_id", "sequence_number", *cols]))
-    return events.select(*keep).dropDuplicates(["visit_id", "sequence_number"])
+    """Events with exact repeats removed, keeping only ``cols`` (plus the event key).
+
+    Almost every event is the only one with its key, so the events are counted and dealt to as many tasks as
+    they need before any task looks for repeats, and no task's memory grows with the feed.
+    """
+    key = ["visit_id", "sequence_number"]
+    keep = list(dict.fromkeys([*key, *cols]))
+    return events.select(*keep).repartition(events.count() // EVENTS_PER_TASK + 1, *key).dropDuplicates(key)
 
 
 def event_name(c: Column) -> Column:
@@ -104,8 +111,9 @@ def purchase_rate(events: DataFrame) -> DataFrame:
 
 def checkout_dropoff(events: DataFrame, checkout_page: int = CHECKOUT_PAGE) -> DataFrame:
     """Checkout-page events not followed by a purchase, counted by events."""
-    d = distinct_events(events, "page_id", "event_type")
     checkout = (F.col("page_id") == checkout_page) & F.col("event_type").isin(PAGE_VIEW, CART_ADD, IMPRESSION, CLICK)
+    # Repeats are exact copies, so the other events can go before repeats are looked for.
+    d = distinct_events(events.filter(checkout | _is(PURCHASE)), "page_id", "event_type")
     agg = d.agg(F.count_if(checkout).cast("bigint").alias("total_checkouts"),
                 F.count_if(_is(PURCHASE)).cast("bigint").alias("total_purchases"))
     share = round_half_up(pct(F.col("total_purchases"), F.col("total_checkouts")), 2)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyho.operators import neighbors
 from tallyho.operators.neighbors import most_similar
+from tests.shuffles import shuffled_rows
 
 
 def compare_all(rows, places):
@@ -54,20 +55,11 @@ def test_owners_of_many_items_are_dealt_to_several_tasks(spark, monkeypatch, pop
     assert sorted(map(tuple, most_similar(table, "who", "what", popular=popular).collect())) == compare_all(rows, 5)
 
 
-def shuffled_rows(plan):
-    """Rows that the exchanges of an executed plan have written."""
-    kind, metrics = plan.getClass().getSimpleName(), plan.metrics()
-    own = metrics.apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
-    below = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else [
-        plan.children().apply(k) for k in range(plan.children().size())]
-    return own + sum(map(shuffled_rows, below))
-
-
 def test_pairs_of_owners_are_not_shuffled(spark):
     """400 owners of one item and of one each: 79,800 pairs."""
     found = most_similar(spark.range(400).selectExpr("id AS who", "explode(array(-1, id)) AS what"), "who", "what", places=2)
     assert len(found.collect()) == 800
-    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 20_000
+    assert 0 < shuffled_rows(found) < 20_000
 
 
 def test_empty_table(spark):
