@@ -156,7 +156,7 @@ def category_purchases(events: DataFrame, pages: DataFrame, via_cart_adds: bool
     if via_cart_adds:
         return category_funnel(events, pages).filter(F.col("product_category").isNotNull()).select(
             "product_category", F.col("cart_add_purchase").alias("total_purchases"))
-    per = _per_page_type(events).filter(_is(PURCHASE)).join(pages.select("page_id", "product_category"), "page_id")
+    per = _per_page_type(events.filter(_is(PURCHASE))).join(pages.select("page_id", "product_category"), "page_id")
     per = per.filter(F.col("product_category").isNotNull())
     return per.groupBy("product_category").agg(F.sum("n").cast("bigint").alias("total_purchases"))
 

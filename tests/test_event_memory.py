@@ -26,3 +26,10 @@ def test_checkout_dropoff_shuffles_only_events_that_count(events):
     found = clickstream.checkout_dropoff(events, checkout_page=4)
     assert [tuple(r) for r in found.collect()] == [(0, 20, None)]
     assert shuffled_rows(found) < 100
+
+
+def test_category_purchases_shuffle_only_purchases(spark, events):
+    pages = spark.createDataFrame([(3, "a", "Fish"), (5, "b", "Crab")], "page_id int, page_name string, product_category string")
+    found = clickstream.category_purchases(events, pages)
+    assert [tuple(r) for r in found.collect()] == [("Crab", 20)]
+    assert shuffled_rows(found) < 100
