@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import _parse_datatype_string
 
-from tallyho.plans.clickstream import PURCHASE
+from tallyho.plans.clickstream import EVENTS_PER_TASK, PURCHASE
 from tallyho.sources.schemas import SCHEMAS
 from tallyho.sources.tables import stream_table
 from tallyho.streaming.store import BatchStore
@@ -30,12 +30,19 @@ def session_store(spark: SparkSession, state_dir: str) -> BatchStore:
     return BatchStore(spark, f"{state_dir}/tables", "user_sessions", ["user_id", "session_start"])
 
 
-def short_sessions(events: DataFrame) -> DataFrame:
-    """One session row per user and half hour of the clock with ``events`` (user_id, visit_id, event_type, event_time)."""
+def short_sessions(events: DataFrame, cookies: DataFrame, tasks: int) -> DataFrame:
+    """One session row per user and half hour of the clock with ``events`` (cookie_id, visit_id, event_type, event_time).
+
+    ``tasks`` tasks first make one row of a visit's events in a half hour, and only those rows meet ``cookies``
+    (cookie_id, user_id): a join sorts what it gets, and a crawler's cookie has a large share of all events.
+    """
     cell = F.floor(F.timestamp_diff("SECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("event_time")) / GAP_SECONDS)
-    return events.groupBy("user_id", cell.alias("cell")).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events"),
-        F.collect_set("visit_id").alias("visits"), F.count_if(F.col("event_type") == PURCHASE).alias("purchases")).drop("cell")
+    visits = events.repartition(tasks, "cookie_id", "visit_id").groupBy("cookie_id", "visit_id", cell.alias("cell")).agg(
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("event_type") == PURCHASE).alias("bought"))
+    return visits.join(cookies, "cookie_id").groupBy("user_id", "cell").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("n").alias("events"),
+        F.collect_set("visit_id").alias("visits"), F.sum("bought").alias("purchases")).drop("cell")
 
 
 def joined_sessions(sessions: DataFrame) -> DataFrame:
@@ -59,13 +66,15 @@ def start_user_sessions(spark: SparkSession, source: str, users: DataFrame, stat
     def merge(batch: DataFrame, batch_id: int) -> None:
         if store.committed(batch_id):
             return
-        arrived = short_sessions(batch.join(cookies, "cookie_id").drop("cookie_id")).persist()
+        batch.persist()
+        arrived = short_sessions(batch, cookies, batch.count() // EVENTS_PER_TASK + 1).persist()
         stored = store.touched(arrived, schema).where("events > 0").persist()
         now = joined_sessions(arrived.unionByName(stored))
         swallowed = stored.join(now, ["user_id", "session_start"], "left_anti").withColumns({"events": F.lit(0).cast("bigint"), "visits": F.array().cast("array<string>")})
         store.write(now.unionByName(swallowed), batch_id)
         arrived.unpersist()
         stored.unpersist()
+        batch.unpersist()
         store.compact_every(batch_id, compact_every, schema)
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{state_dir}/checkpoint")

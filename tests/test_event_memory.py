@@ -3,7 +3,8 @@
 import pytest
 
 from tallyho.plans import clickstream
-from tests.shuffles import shuffled_rows
+from tallyho.streaming.sessions import short_sessions
+from tests.shuffles import joined_rows, shuffled_rows
 
 
 @pytest.fixture
@@ -33,3 +34,10 @@ def test_category_purchases_shuffle_only_purchases(spark, events):
     found = clickstream.category_purchases(events, pages)
     assert [tuple(r) for r in found.collect()] == [("Crab", 20)]
     assert shuffled_rows(found) < 100
+
+
+def test_users_are_looked_up_for_visits_not_for_events(spark, events):
+    cookies = spark.createDataFrame([("c0", 7), ("c1", 7)], "cookie_id string, user_id bigint")
+    found = short_sessions(events.dropDuplicates(), cookies.hint("merge"), 3)
+    assert [(r.user_id, r.events, len(r.visits), r.purchases) for r in found.collect()] == [(7, 2000, 20, 20)]
+    assert joined_rows(found) == 20
